@@ -1,12 +1,15 @@
-"""Order-independent sums and means of money columns.
+"""Order-independent sums and means of money and distance columns.
 
 A sum of doubles depends on the order rows are added, which differs between
-runs and partitionings. Summing as a decimal makes every result exact and
-repeatable; the result is then returned as a double.
-
-Values are cast to ``decimal(18,9)``, which Spark keeps in a 64-bit long, so
-the per-row work stays cheap; the aggregate buffer widens to ``decimal(28,9)``
-so a sum over billions of rows cannot overflow.
+runs and partitionings. These helpers sum in fixed point instead: each value
+is rounded to a whole number of micro-units (1e-6), split into whole units
+and a remainder, and both parts are summed as 64-bit integers. Integer sums
+are exact in any order, run at nearly the speed of a double sum (far faster
+than a wide decimal sum), and cannot overflow for any realistic group: the
+remainder sum grows by less than 1e6 per row.
+
+The two sums are combined into a double only once per group, with the same
+two IEEE operations everywhere, so every engine gets the same bits.
 """
 
 from __future__ import annotations
@@ -14,19 +17,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(18,9)"
+MICRO = 1_000_000.0
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parts(c: Column) -> tuple[Column, Column]:
+    units = F.rint(c * F.lit(MICRO))
+    whole = F.floor(units / F.lit(MICRO))
+    frac = (units - whole * F.lit(MICRO)).cast("long")
+    return whole, frac
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Sum skipping NULL, exact to 1e-9, as double; NULL when no value is present."""
-    return F.sum(_col(c).cast(EXACT)).cast("double")
+    """Sum skipping NULL, exact at micro-unit grain, as double; NULL when no value is present."""
+    whole, frac = _parts(_col(c))
+    return F.sum(whole).cast("double") + F.sum(frac).cast("double") / F.lit(MICRO)
 
 
 def exact_mean(c: Column | str) -> Column:
     """Mean skipping NULL: the exact sum over the count of non-NULL values."""
     c = _col(c)
-    return F.sum(c.cast(EXACT)).cast("double") / F.count(c)
+    return exact_sum(c) / F.count(c)
+
+
+def exact_sum_sql(c: str) -> str:
+    """The same sum as SQL text (DuckDB dialect)."""
+    units = f"round_even(({c}) * {MICRO}, 0)"
+    whole = f"floor({units} / {MICRO})"
+    frac = f"CAST({units} - {whole} * {MICRO} AS BIGINT)"
+    return f"(CAST(sum(CAST({whole} AS BIGINT)) AS DOUBLE) + CAST(sum({frac}) AS DOUBLE) / {MICRO})"
+
+
+def exact_mean_sql(c: str) -> str:
+    return f"({exact_sum_sql(c)} / count({c}))"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cablake.functions.codes import payment_description, payment_description_sql
-from cablake.functions.money import exact_mean, exact_sum
+from cablake.functions.money import exact_mean, exact_mean_sql, exact_sum, exact_sum_sql
 from cablake.functions.time import hour_start, month_start
 from cablake.operators.columns import union_all
 from cablake.operators.joins import checked_broadcast, lookup_join
@@ -63,12 +63,6 @@ UNION ALL SELECT 'fhv', pickup_datetime, PULocationID, DOLocationID FROM fhv_tri
 """
 
 
-def _sum_sql(c: str) -> str:
-    return f"CAST(sum(CAST({c} AS DECIMAL(18,9))) AS DOUBLE)"
-
-
-def _mean_sql(c: str) -> str:
-    return f"CAST(sum(CAST({c} AS DECIMAL(18,9))) AS DOUBLE) / count({c})"
 
 
 # ---------------------------------------------------------------------------
@@ -89,7 +83,7 @@ def zone_pair_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ZONE_PAIR_MONTHLY_SQL = f"""
 SELECT service_type, date_trunc('month', pickup_datetime) AS month, PULocationID, DOLocationID,
-       count(*) AS trips, {_sum_sql('total_amount')} AS revenue, {_mean_sql('trip_distance')} AS avg_distance
+       count(*) AS trips, {exact_sum_sql('total_amount')} AS revenue, {exact_mean_sql('trip_distance')} AS avg_distance
 FROM ({COMBINED_TRIPS_SQL}) GROUP BY 1, 2, 3, 4
 """
 
@@ -116,7 +110,7 @@ def borough_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BOROUGH_MONTHLY_REVENUE_SQL = f"""
 SELECT z.Borough AS pickup_borough, date_trunc('month', t.pickup_datetime) AS month, t.service_type,
-       count(*) AS trips, {_sum_sql('t.total_amount')} AS revenue, {_mean_sql('t.fare_amount')} AS avg_fare
+       count(*) AS trips, {exact_sum_sql('t.total_amount')} AS revenue, {exact_mean_sql('t.fare_amount')} AS avg_fare
 FROM ({COMBINED_TRIPS_SQL}) t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
 GROUP BY 1, 2, 3
 """
@@ -169,7 +163,7 @@ def top_zones_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 TOP_ZONES_BY_REVENUE_SQL = f"""
 WITH r AS (
-  SELECT date_trunc('month', pickup_datetime) AS month, PULocationID AS zone, {_sum_sql('total_amount')} AS revenue
+  SELECT date_trunc('month', pickup_datetime) AS month, PULocationID AS zone, {exact_sum_sql('total_amount')} AS revenue
   FROM ({COMBINED_TRIPS_SQL}) WHERE PULocationID IS NOT NULL GROUP BY 1, 2),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC NULLS LAST, zone ASC) AS rank FROM r)
@@ -196,8 +190,8 @@ def tip_share_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TIP_SHARE_BY_ZONE_SQL = f"""
-SELECT PULocationID, count(*) AS card_trips, {_sum_sql('tip_amount')} AS tip_total,
-       {_sum_sql('fare_amount')} AS fare_total, {_sum_sql('tip_amount')} / {_sum_sql('fare_amount')} AS tip_share
+SELECT PULocationID, count(*) AS card_trips, {exact_sum_sql('tip_amount')} AS tip_total,
+       {exact_sum_sql('fare_amount')} AS fare_total, {exact_sum_sql('tip_amount')} / {exact_sum_sql('fare_amount')} AS tip_share
 FROM ({COMBINED_TRIPS_SQL})
 WHERE payment_type = 1 AND fare_amount > 0 AND PULocationID IS NOT NULL
 GROUP BY 1
@@ -224,7 +218,7 @@ def trip_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(
             _count().alias("trips"),
             F.sum("__us").alias("__sum_us"),
-            F.sum(F.col("trip_distance").cast("decimal(18,9)")).cast("double").alias("__dist"),
+            exact_sum("trip_distance").alias("__dist"),
             exact_mean("trip_distance").alias("avg_distance"),
         )
         .select(
@@ -243,8 +237,8 @@ WITH t AS (
   SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) AS us FROM ({COMBINED_TRIPS_SQL}))
 SELECT service_type, CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS trips,
        CAST(sum(us) AS DOUBLE) / count(*) / 60000000.0 AS avg_minutes,
-       {_mean_sql('trip_distance')} AS avg_distance,
-       {_sum_sql('trip_distance')} / (CAST(sum(us) AS DOUBLE) / 3600000000.0) AS avg_mph
+       {exact_mean_sql('trip_distance')} AS avg_distance,
+       {exact_sum_sql('trip_distance')} / (CAST(sum(us) AS DOUBLE) / 3600000000.0) AS avg_mph
 FROM t WHERE us > 0 AND us <= 86400000000
 GROUP BY 1, 2
 """

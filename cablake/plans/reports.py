@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablake.functions.money import exact_mean, exact_sum
+from cablake.functions.money import exact_mean, exact_mean_sql, exact_sum, exact_sum_sql
 from cablake.functions.time import hour_start, month_start
 from cablake.operators.columns import common_columns, filter_since, tag, unprefix_times, union_all
 from cablake.operators.joins import lookup_join
@@ -144,21 +144,15 @@ def monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _exact_sum_sql(c: str) -> str:
-    return f"CAST(sum(CAST({c} AS DECIMAL(18,9))) AS DOUBLE)"
-
-
-def _exact_mean_sql(c: str) -> str:
-    return f"CAST(sum(CAST({c} AS DECIMAL(18,9))) AS DOUBLE) / count({c})"
 
 
 MONTHLY_REVENUE_SQL = f"""
 SELECT PULocationID AS revenue_zone,
        date_trunc('month', pickup_datetime) AS revenue_month,
        service_type,
-       {', '.join(_exact_sum_sql(c) + ' AS ' + ('revenue_monthly_fare' if c == 'fare_amount' else 'revenue_monthly_' + c) for c in REVENUE_COLUMNS)},
-       {_exact_mean_sql('passenger_count')} AS avg_montly_passenger_count,
-       {_exact_mean_sql('trip_distance')} AS avg_montly_trip_distance
+       {', '.join(exact_sum_sql(c) + ' AS ' + ('revenue_monthly_fare' if c == 'fare_amount' else 'revenue_monthly_' + c) for c in REVENUE_COLUMNS)},
+       {exact_mean_sql('passenger_count')} AS avg_montly_passenger_count,
+       {exact_mean_sql('trip_distance')} AS avg_montly_trip_distance
 FROM ({COMBINED_TRIPS_SQL})
 GROUP BY 1, 2, 3
 """
@@ -211,7 +205,7 @@ def keyed_reduce_revenue(
 def _hourly_sql(table: str, pickup: str, cutoff: str, amount: str, count: str) -> str:
     return f"""
 SELECT date_trunc('hour', {pickup}) AS hour, PULocationID AS zone,
-       {_exact_sum_sql('total_amount')} AS {amount}, count(*) AS {count}
+       {exact_sum_sql('total_amount')} AS {amount}, count(*) AS {count}
 FROM {table}
 WHERE {pickup} >= TIMESTAMP '{cutoff}'
 GROUP BY 1, 2
