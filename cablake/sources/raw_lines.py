@@ -16,6 +16,7 @@ whole-stage code generation and every line is handled where it is read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -23,13 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cablake.functions.time import parse_timestamp
 from cablake.operators.joins import checked_broadcast
 from cablake.schemas import Service
 
-PATH_PATTERN = r"(?:^|/)raw/([^/]+)/(\d{4})/(\d{2})/[^/]*$"
-INT_TEXT = r"^-?\d+(\.0+)?$"
-NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 class HeaderMismatch(RuntimeError):
@@ -42,18 +39,25 @@ class ParsedLines:
 
     rows: DataFrame
     rejects: DataFrame
+    metrics: str = ""  # name of the observed (lines, rejected) counts
 
 
 def with_path_parts(lines: DataFrame) -> DataFrame:
     """Add service, year and month taken from the file path, and the line text
     without one trailing carriage return."""
-    p = F.col("file_path")
+    parts = F.split(F.col("file_path"), "/")
+
+    def part(i: int):
+        return F.try_element_at(parts, F.lit(i))
+
+    in_raw = (part(-5) == F.lit("raw")) & part(-3).rlike(r"^\d{4}$") & part(-2).rlike(r"^\d{2}$")
+    line = F.col("line")
     return lines.withColumns(
         {
-            "service": F.regexp_extract(p, PATH_PATTERN, 1),
-            "year": F.regexp_extract(p, PATH_PATTERN, 2).try_cast("int"),
-            "month": F.regexp_extract(p, PATH_PATTERN, 3).try_cast("int"),
-            "text": F.regexp_replace(F.col("line"), "\r$", ""),
+            "service": F.when(in_raw, part(-4)),
+            "year": F.when(in_raw, part(-3).cast("int")),
+            "month": F.when(in_raw, part(-2).cast("int")),
+            "text": F.when(line.endswith("\r"), F.expr("substr(line, 1, length(line) - 1)")).otherwise(line),
         }
     )
 
@@ -94,59 +98,110 @@ def require_headers(lines: DataFrame, service: Service) -> None:
         raise HeaderMismatch(f"{service.name} header mismatch in: {bad}")
 
 
-def _field_value(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, parses) for one non-empty field."""
-    if isinstance(dtype, T.IntegerType):
-        ok = field.rlike(INT_TEXT)
-        value = F.regexp_extract(field, r"^(-?\d+)", 1).try_cast("int")
-        return value, ok & value.isNotNull()
-    if isinstance(dtype, T.LongType):
-        ok = field.rlike(INT_TEXT)
-        value = F.regexp_extract(field, r"^(-?\d+)", 1).try_cast("bigint")
-        return value, ok & value.isNotNull()
-    if isinstance(dtype, T.DoubleType):
-        value = F.when(field.rlike(NUMBER_TEXT), field.try_cast("double"))
-        return value, value.isNotNull()
-    if isinstance(dtype, T.TimestampNTZType):
-        value = parse_timestamp(field)
-        return value, value.isNotNull()
-    return field, F.lit(True)
+# Text shape of a non-empty field of each type; one regular expression per
+# line checks the field count and every field's shape in a single pass.
+FIELD_SHAPES = {
+    "int": r"-?\d+(?:\.0+)?",
+    "bigint": r"-?\d+(?:\.0+)?",
+    "double": r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?",
+    "timestamp_ntz": r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}",
+    "string": r"[^,]*",
+}
+
+
+def line_pattern(service: Service, require_all_fields: bool = False) -> str:
+    """A regular expression matching exactly the well-formed data lines of ``service``."""
+    parts = []
+    for _, dtype in service.columns:
+        shape = FIELD_SHAPES[dtype.simpleString()]
+        if require_all_fields:
+            parts.append(f"(?:{shape.replace('*', '+') if dtype.simpleString() == 'string' else shape})")
+        else:
+            parts.append(f"(?:{shape})?")
+    return "^" + ",".join(parts) + "$"
+
+
+def _typed(field: Column, dtype: T.DataType) -> Column:
+    """Typed value of a field whose shape is already checked; NULL when empty or out of range."""
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        value = F.substring_index(field, ".", 1).try_cast(dtype)
+    elif isinstance(dtype, T.TimestampNTZType):
+        value = field.try_cast("timestamp_ntz")
+    elif isinstance(dtype, T.DoubleType):
+        value = field.try_cast("double")
+    else:
+        value = field
+    return F.when(field != "", value)
+
+
+def _field_problem(field: Column, dtype: T.DataType, name: str, require_all_fields: bool) -> Column:
+    """Why one field is bad, or NULL; only evaluated for lines that failed the fast check."""
+    t = dtype.simpleString()
+    empty = F.coalesce(field, F.lit("")) == ""
+    shape_ok = F.coalesce(field.rlike("^(?:" + FIELD_SHAPES[t] + ")$"), F.lit(False))
+    bad = F.when(~empty & ~shape_ok, F.lit(f"bad {name}"))
+    if t != "string":
+        bad = F.coalesce(bad, F.when(~empty & _typed(field, dtype).isNull(), F.lit(f"bad {name}")))
+    if require_all_fields:
+        bad = F.coalesce(F.when(empty, F.lit(f"empty {name}")), bad)
+    return bad
 
 
 def parse_lines(lines: DataFrame, service: Service, require_all_fields: bool = False) -> ParsedLines:
     """Parse data lines (with ``text`` and path parts, see :func:`with_path_parts`).
 
-    ``require_all_fields`` also rejects a line with any empty field.
+    A well-formed line costs one regular-expression match, one split and one
+    cast per field; the per-field reasons are worked out only for lines that
+    fail. ``require_all_fields`` also rejects a line with any empty field.
     """
     n = len(service.columns)
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    data = data.withColumn("__f", F.split(F.col("text"), ",", -1))
-    values = []
-    reasons = [F.when(F.size("__f") != n, F.lit(f"expected {n} fields"))]
-    for i, (name, dtype) in enumerate(service.columns):
-        field = F.try_element_at(F.col("__f"), F.lit(i + 1))
-        empty = field == ""
-        value, ok = _field_value(field, dtype)
-        values.append(F.when(~empty, value).cast(dtype).alias(name))
-        if require_all_fields:
-            reasons.append(F.when(empty, F.lit(f"empty {name}")))
-        reasons.append(F.when(~empty & ~ok, F.lit(f"bad {name}")))
-    # Field checks only apply when the count is right; coalesce picks the first failure.
-    parsed = data.select(
+    shaped = data.withColumns(
+        {
+            "__f": F.split(F.col("text"), ",", -1),
+            "__shape_ok": F.col("text").rlike(line_pattern(service, require_all_fields)),
+        }
+    )
+    typed = shaped.select(
         "file_path",
         "line_no",
         "line",
         "service",
         "year",
         "month",
-        *values,
-        F.coalesce(*reasons).alias("__reason"),
+        "__f",
+        "__shape_ok",
+        *[
+            _typed(F.try_element_at(F.col("__f"), F.lit(i + 1)), dtype).alias(name)
+            for i, (name, dtype) in enumerate(service.columns)
+        ],
+    )
+    # A field whose shape is right can still be out of range (an int too big,
+    # a date such as February 30): its value is then NULL although the text is not empty.
+    in_range = F.lit(True)
+    for i, (name, dtype) in enumerate(service.columns):
+        if dtype.simpleString() != "string":
+            field = F.try_element_at(F.col("__f"), F.lit(i + 1))
+            in_range = in_range & ((field == "") | F.col(name).isNotNull())
+    problems = [F.when(F.size("__f") != n, F.lit(f"expected {n} fields"))] + [
+        _field_problem(F.try_element_at(F.col("__f"), F.lit(i + 1)), dtype, name, require_all_fields)
+        for i, (name, dtype) in enumerate(service.columns)
+    ]
+    reason = F.when(~(F.col("__shape_ok") & in_range), F.coalesce(*problems, F.lit("malformed line")))
+    parsed = typed.withColumn("__reason", reason).drop("__f", "__shape_ok")
+    # Counting lines and rejects here also keeps Spark from copying the
+    # parsing expressions into the filters below: each line is parsed once.
+    metrics = f"parse_{service.name}_{uuid.uuid4().hex[:8]}"
+    parsed = parsed.observe(
+        metrics,
+        F.count(F.lit(1)).alias("lines"),
+        F.count("__reason").alias("rejected"),
     )
     rows = parsed.where(F.col("__reason").isNull()).drop("__reason", "line")
     rejects = parsed.where(F.col("__reason").isNotNull()).select(
         "file_path", "line_no", "line", F.col("__reason").alias("reason")
     )
-    return ParsedLines(rows, rejects)
+    return ParsedLines(rows, rejects, metrics)
 
 
 def parse_service_files(

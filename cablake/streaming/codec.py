@@ -13,6 +13,8 @@ so the exact JSON type of each field can be checked without Python.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,10 @@ def _variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def decoded_fields(value: Column) -> tuple[list[Column], Column]:
-    """Typed ride fields from a binary JSON value, and whether the message is valid."""
-    text = value.cast("string")
-    v = F.try_parse_json(text)
+def decoded_fields(v: Column, utf8_ok: Column) -> tuple[list[Column], Column]:
+    """Typed ride fields from a parsed JSON value, and whether the message is valid."""
     fields = []
-    checks = [F.is_valid_utf8(text), v.isNotNull()]
+    checks = [utf8_ok, v.isNotNull()]
     for name, kind in RIDE_FIELDS:
         path = f"$.{name}"
         t = _variant_type(v, path)
@@ -62,9 +62,19 @@ RIDE_COLUMNS = [name for name, _ in RIDE_FIELDS]
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded fields and a ``valid`` flag; keeps the topic columns."""
-    fields, valid = decoded_fields(F.col("value"))
-    return messages.select("*", *fields, valid.alias("valid"))
+    """Messages with their decoded fields and a ``valid`` flag; keeps the topic columns.
+
+    Each value is parsed once; the per-field reads work on the parsed form.
+    The decode also counts messages and valid ones (observed metrics named
+    ``ride_decode_*``), which keeps Spark from copying the parse into later filters.
+    """
+    text = F.col("value").cast("string")
+    parsed = messages.withColumns({"__v": F.try_parse_json(text), "__utf8": F.is_valid_utf8(text)})
+    fields, valid = decoded_fields(F.col("__v"), F.col("__utf8"))
+    out = parsed.select(*messages.columns, *fields, valid.alias("valid"))
+    return out.observe(
+        f"ride_decode_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("valid"), 1)).alias("valid")
+    )
 
 
 def valid_rides(messages: DataFrame) -> DataFrame:
