@@ -71,3 +71,12 @@ def base_number_label(c: Column | str) -> Column:
     n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint"))
     prefix = F.when(n % 7 == 0, F.lit("s/")).when(n % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
     return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
+
+
+def register_sql_functions(spark) -> None:
+    """Register the code lookups as temporary SQL functions, so SQL-defined models
+    can call ``payment_type_description(payment_type)`` like a macro."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION payment_type_description(payment_type INT) "
+        f"RETURNS STRING RETURN {payment_description_sql('payment_type')}"
+    )

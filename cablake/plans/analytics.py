@@ -518,3 +518,90 @@ def approx_heavy_zone_pairs(spark: SparkSession, tables_dir: str, share: float =
     )
     total = pairs.agg(F.sum("approx_trips")).first()[0] or 0
     return pairs.where(F.col("approx_trips") >= F.lit(share * total))
+
+
+# ---------------------------------------------------------------------------
+# Rollups and plausibility
+# ---------------------------------------------------------------------------
+
+
+def borough_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips and revenue by pickup borough and service, with subtotals.
+
+    A rollup over (month, pickup_borough, service_type) adds one subtotal row
+    per (month, borough), per month, and a grand total. ``grouping_level``
+    tells them apart (0 detail, 1 per borough, 3 per month, 7 grand total),
+    since a NULL borough also stands for trips from unlisted zones.
+    """
+    lookup = zones(spark, tables_dir).select(F.col("LocationID").alias("__id"), F.col("Borough").alias("pickup_borough"))
+    t = lookup_join(combined_trips(spark, tables_dir), lookup, F.col("PULocationID") == F.col("__id"), "left")
+    t = t.withColumn("month", month_start("pickup_datetime"))
+    return t.rollup("month", "pickup_borough", "service_type").agg(
+        F.grouping_id().cast("int").alias("grouping_level"),
+        _count().alias("trips"),
+        exact_sum("total_amount").alias("revenue"),
+    )
+
+
+BOROUGH_REVENUE_ROLLUP_SQL = f"""
+SELECT date_trunc('month', t.pickup_datetime) AS month, z.Borough AS pickup_borough, t.service_type,
+       CAST(GROUPING_ID(date_trunc('month', t.pickup_datetime), z.Borough, t.service_type) AS INTEGER) AS grouping_level,
+       count(*) AS trips, {exact_sum_sql('t.total_amount')} AS revenue
+FROM ({COMBINED_TRIPS_SQL}) t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+GROUP BY ROLLUP (date_trunc('month', t.pickup_datetime), z.Borough, t.service_type)
+"""
+
+FAST_MPH = 80.0
+SLOW_MPH = 1.0
+SLOW_MIN_MINUTES = 10
+
+
+def trip_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with an implausible average speed, per service and month.
+
+    Checked trips have a positive duration. ``too_fast``: over 80 mph.
+    ``too_slow``: under 1 mph on a trip of at least 10 minutes.
+    """
+    t = combined_trips(spark, tables_dir).withColumn(
+        "__us", F.timestamp_diff("MICROSECOND", "pickup_datetime", "dropoff_datetime")
+    ).where(F.col("__us") > 0)
+    mph = F.col("trip_distance") / (F.col("__us") / F.lit(3_600_000_000.0))
+    return t.groupBy("service_type", month_start("pickup_datetime").alias("month")).agg(
+        _count().alias("trips_checked"),
+        _count_if(mph > FAST_MPH).alias("too_fast"),
+        _count_if((mph < SLOW_MPH) & (F.col("__us") >= SLOW_MIN_MINUTES * 60_000_000)).alias("too_slow"),
+    )
+
+
+TRIP_SPEED_OUTLIERS_SQL = f"""
+WITH t AS (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) AS us FROM ({COMBINED_TRIPS_SQL}))
+SELECT service_type, date_trunc('month', pickup_datetime) AS month, count(*) AS trips_checked,
+       count(*) FILTER (WHERE trip_distance / (us / 3600000000.0) > {FAST_MPH}) AS too_fast,
+       count(*) FILTER (WHERE trip_distance / (us / 3600000000.0) < {SLOW_MPH}
+                          AND us >= {SLOW_MIN_MINUTES * 60_000_000}) AS too_slow
+FROM t WHERE us > 0 GROUP BY 1, 2
+"""
+
+
+def fhv_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For-hire trips and mean duration per licensee and pickup hour of day.
+
+    Only trips lasting more than zero and at most 24 hours count; durations
+    are summed in whole microseconds, so the mean is exact.
+    """
+    t = trips(spark, tables_dir, FHV).withColumn(
+        "__us", F.timestamp_diff("MICROSECOND", "pickup_datetime", "dropoff_datetime")
+    )
+    t = t.where((F.col("__us") > 0) & (F.col("__us") <= 24 * 3600 * 1_000_000))
+    return t.groupBy("hvfhs_license_num", F.hour("pickup_datetime").alias("hour_of_day")).agg(
+        _count().alias("trips"),
+        (F.sum("__us").cast("double") / _count() / 60_000_000.0).alias("avg_minutes"),
+    )
+
+
+FHV_HOURLY_PROFILE_SQL = """
+WITH t AS (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) AS us FROM fhv_trips)
+SELECT hvfhs_license_num, CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS trips,
+       CAST(sum(us) AS DOUBLE) / count(*) / 60000000.0 AS avg_minutes
+FROM t WHERE us > 0 AND us <= 86400000000 GROUP BY 1, 2
+"""

@@ -130,6 +130,23 @@ def user_function_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_user_function(df, "dispatching_base_num", base_label_py, T.StringType(), "base_id")
 
 
+def transform_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
+    """Filter and reshape rows with opaque user code into a declared schema.
+
+    ``fn`` gets Arrow batches as pandas frames and returns frames of ``schema``;
+    select only the columns it needs first, so less data crosses to Python.
+    Prefer ``where``/``select`` when the logic can be written with Spark functions.
+    """
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = fn(b)
+            if len(out):
+                yield out
+
+    return df.mapInPandas(apply, schema)
+
+
 def rows_per_partition(df: DataFrame) -> DataFrame:
     """(partition_id, rows) for every partition of ``df``, empty ones included.
 

@@ -97,6 +97,41 @@ def monthly_revenue(combined: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_sql(spark: SparkSession, combined: DataFrame, view: str = "trips_data") -> DataFrame:
+    """The monthly report written in Spark SQL over a temporary view of the combined trips.
+
+    Catalyst plans it exactly like :func:`monthly_revenue`; this form suits
+    teams that keep report logic as SQL text.
+    """
+    combined.createOrReplaceTempView(view)
+    return spark.sql(monthly_revenue_spark_sql(view))
+
+
+def monthly_revenue_spark_sql(view: str) -> str:
+    """Spark SQL text of the monthly report over ``view`` (combined trips)."""
+
+    def exact(c: str) -> str:
+        units = f"rint({c} * 1000000.0)"
+        whole = f"floor({units} / 1000000.0)"
+        frac = f"CAST({units} - {whole} * 1000000.0 AS BIGINT)"
+        return f"(CAST(sum({whole}) AS DOUBLE) + CAST(sum({frac}) AS DOUBLE) / 1000000.0)"
+
+    sums = ",\n       ".join(
+        f"{exact(c)} AS {'revenue_monthly_fare' if c == 'fare_amount' else 'revenue_monthly_' + c}"
+        for c in REVENUE_COLUMNS
+    )
+    return f"""
+SELECT PULocationID AS revenue_zone,
+       make_timestamp_ntz(year(pickup_datetime), month(pickup_datetime), 1, 0, 0, 0) AS revenue_month,
+       service_type,
+       {sums},
+       {exact('passenger_count')} / count(passenger_count) AS avg_montly_passenger_count,
+       {exact('trip_distance')} / count(trip_distance) AS avg_montly_trip_distance
+FROM {view}
+GROUP BY 1, 2, 3
+"""
+
+
 def run_monthly_revenue_report(
     spark: SparkSession,
     input_green: str,

@@ -20,6 +20,9 @@ EXACT = [
     ("service_market_share", an.SERVICE_MARKET_SHARE_SQL),
     ("trip_quality_report", an.TRIP_QUALITY_REPORT_SQL),
     ("duplicate_trip_keys", an.DUPLICATE_TRIP_KEYS_SQL),
+    ("borough_revenue_rollup", an.BOROUGH_REVENUE_ROLLUP_SQL),
+    ("trip_speed_outliers", an.TRIP_SPEED_OUTLIERS_SQL),
+    ("fhv_hourly_profile", an.FHV_HOURLY_PROFILE_SQL),
 ]
 
 

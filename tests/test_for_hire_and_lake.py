@@ -80,3 +80,18 @@ def test_external_partitioned_location_and_append(spark, small_dir, tmp_path):
     twice = lake.load_lake_to_warehouse(spark, f"{small_dir}/green_trips.parquet", name, "append")
     assert twice.count() == 2 * src.count()
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_transform_rows_with_user_code(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/fhv_trips.parquet").select("dispatching_base_num", "PULocationID")
+
+    def keep_shared_zone(pdf):
+        out = pdf[pdf["PULocationID"] == 132].copy()
+        out["base"] = out["dispatching_base_num"].str.strip().str.upper()
+        return out[["base", "PULocationID"]]
+
+    got = fh.transform_rows(df, keep_shared_zone, "base string, PULocationID int")
+    expected = df.where("PULocationID = 132").select(
+        F.upper(F.trim("dispatching_base_num")).alias("base"), "PULocationID"
+    )
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

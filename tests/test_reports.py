@@ -31,3 +31,19 @@ def test_hourly_zone_report(spark, small_dir):
     df = reports.hourly_zone_report(spark, small_dir)
     assert_same_rows(df, small_dir, reports.HOURLY_ZONE_REPORT_SQL)
     assert df.where(F.col("zone").isin(264, 265)).count() >= 0
+
+
+def test_sql_form_equals_dataframe_form(spark, small_dir):
+    combined = reports.combined_trips(spark, small_dir)
+    a = reports.monthly_revenue(combined)
+    b = reports.monthly_revenue_sql(spark, combined)
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_payment_sql_function(spark):
+    from cablake.functions.codes import register_sql_functions
+
+    register_sql_functions(spark)
+    got = [r[0] for r in spark.sql("SELECT payment_type_description(c) FROM VALUES (1), (6), (7), (NULL) AS t(c)").collect()]
+    assert got == ["Credit Card", "Voided trip", None, None]
