@@ -7,8 +7,8 @@ distance are decimal text. Decoding keeps a message only when every field is
 present, non-null and of its wire type; a quoted number where an integer
 belongs is invalid.
 
-Decoding parses each value once into a ``VARIANT`` and reads fields by path,
-so the exact JSON type of each field can be checked without Python.
+Decoding parses each value once, reading every field as a ``VARIANT``, so
+the exact JSON type of each field can be checked without Python.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cablake.functions.time import TIME_PATTERN, parse_timestamp
 from cablake.schemas import MONEY, RIDE_FIELDS, RIDE_FROM_YELLOW
@@ -24,38 +25,38 @@ from cablake.schemas import MONEY, RIDE_FIELDS, RIDE_FROM_YELLOW
 DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
 
 
-def _variant_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+# Each ride field is read as a VARIANT, so its JSON type can be checked exactly.
+_WIRE = T.StructType(
+    [T.StructField(name, T.VariantType(), True) for name, _ in RIDE_FIELDS]
+    + [T.StructField("_corrupt_record", T.StringType(), True)]
+)
 
 
-def decoded_fields(v: Column, utf8_ok: Column) -> tuple[list[Column], Column]:
-    """Typed ride fields from a parsed JSON value, and whether the message is valid."""
+def decoded_fields(r: Column) -> tuple[list[Column], Column]:
+    """Typed ride fields from the parsed record ``r``, and whether every field is valid."""
     fields = []
-    checks = [utf8_ok, v.isNotNull()]
+    valid = F.lit(True)
     for name, kind in RIDE_FIELDS:
-        path = f"$.{name}"
-        t = _variant_type(v, path)
+        v = r[name]
+        t = F.schema_of_variant(v)
         if kind == "string":
-            out = F.try_variant_get(v, path, "string")
+            out = F.try_variant_get(v, "$", "string")
             ok = t == "STRING"
         elif kind == "int":
-            out = F.try_variant_get(v, path, "int")
+            out = F.try_variant_get(v, "$", "int")
             ok = (t == "BIGINT") & out.isNotNull()
         elif kind == "decimal":
-            raw = F.try_variant_get(v, path, "string")
+            raw = F.try_variant_get(v, "$", "string")
             out = F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast(MONEY))
             ok = (t == "STRING") & out.isNotNull()
         else:  # one-element array of time text
-            arr = F.try_variant_get(v, path, "array<string>")
+            arr = F.try_variant_get(v, "$", "array<string>")
             first = F.try_element_at(arr, F.lit(1))
             out = parse_timestamp(first)
             ok = (t == "ARRAY<STRING>") & (F.size(arr) == 1) & first.rlike(TIME_PATTERN) & out.isNotNull()
         fields.append(out.alias(name))
-        checks.append(F.coalesce(ok, F.lit(False)))
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
-    return fields, F.coalesce(valid, F.lit(False))
+        valid = valid & F.coalesce(ok, F.lit(False))
+    return fields, valid
 
 
 RIDE_COLUMNS = [name for name, _ in RIDE_FIELDS]
@@ -64,16 +65,26 @@ RIDE_COLUMNS = [name for name, _ in RIDE_FIELDS]
 def decode(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields and a ``valid`` flag; keeps the topic columns.
 
-    Each value is parsed once; the per-field reads work on the parsed form.
+    Each value is parsed once, straight into one VARIANT per ride field; text
+    that is not a single well-formed JSON object is flagged by the parser.
     The decode also counts messages and valid ones (observed metrics named
     ``ride_decode_*``), which keeps Spark from copying the parse into later filters.
     """
     text = F.col("value").cast("string")
-    parsed = messages.withColumns({"__v": F.try_parse_json(text), "__utf8": F.is_valid_utf8(text)})
-    fields, valid = decoded_fields(F.col("__v"), F.col("__utf8"))
+    parsed = messages.withColumns(
+        {
+            "__r": F.from_json(text, _WIRE, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}),
+            "__whole": F.is_valid_utf8(text) & F.rtrim(text).endswith("}"),
+        }
+    )
+    r = F.col("__r")
+    fields, fields_ok = decoded_fields(r)
+    valid = F.coalesce(F.col("__whole") & r.isNotNull() & r["_corrupt_record"].isNull() & fields_ok, F.lit(False))
     out = parsed.select(*messages.columns, *fields, valid.alias("valid"))
     return out.observe(
-        f"ride_decode_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("valid"), 1)).alias("valid")
+        f"ride_decode_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("valid"), 1)).alias("valid"),
     )
 
 

@@ -1,5 +1,4 @@
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cablake.functions.codes import base_number_label
 from cablake.plans import for_hire as fh

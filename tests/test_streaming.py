@@ -10,10 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cablake.schemas import RIDE_FIELDS
 from cablake.streaming import rides
 from cablake.streaming.codec import RIDE_COLUMNS
 from cablake.streaming.publish import ride_messages_from_lines
-from cablake.schemas import RIDE_FIELDS
 
 TIME = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
 DEC = re.compile(r"^-?\d+(\.\d+)?$")
@@ -82,7 +82,7 @@ def test_decode_matches_python(spark, small_dir, expected):
 
 
 def test_decode_rejects_made_up_bad_messages(spark):
-    # Made-up messages, each breaking one rule of the ride format.
+    # Made-up ride messages: one good, the others each breaking one rule of the format.
     good = {
         "vendor_id": "1", "tpep_pickup_datetime": ["2020-01-01 00:00:00"],
         "tpep_dropoff_datetime": ["2020-01-01 00:10:00"], "passenger_count": 1, "trip_distance": "1.50",
