@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cablake.functions.time import format_seconds
+
 # Payment type codes and their descriptions, as the trip releases define them.
 PAYMENT_TYPES = {
     1: "Credit Card",
@@ -35,12 +37,8 @@ def payment_description_sql(column: str) -> str:
     return f"CASE {column} {arms} END"
 
 
-def surrogate_key(*cols: Column | str, time_format: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Lower-case hex MD5 of the fields as text joined by ``-``; NULL fields count as ''.
-
-    Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` so the key does not
-    depend on how a timestamp would otherwise print.
-    """
+def surrogate_key(*cols: Column | str) -> Column:
+    """Lower-case hex MD5 of the fields as text joined by ``-``; NULL fields count as ''."""
     parts = []
     for c in cols:
         c = _col(c)
@@ -50,7 +48,7 @@ def surrogate_key(*cols: Column | str, time_format: str = "yyyy-MM-dd HH:mm:ss")
 
 def trip_key(vendor: Column | str, pickup: Column | str) -> Column:
     """Trip id of the staging models: MD5 of ``VENDOR-PICKUP``."""
-    return surrogate_key(vendor, F.date_format(_col(pickup), "yyyy-MM-dd HH:mm:ss"))
+    return surrogate_key(vendor, format_seconds(pickup))
 
 
 def replace_text(c: Column | str, search: str, replacement: str) -> Column:

@@ -43,6 +43,15 @@ def truncate_time(unit: str, c: Column | str) -> Column:
     raise ValueError(f"unsupported unit {unit!r}")
 
 
+def format_seconds(c: Column | str) -> Column:
+    """A zoneless timestamp as ``yyyy-MM-dd HH:mm:ss`` text, whatever the session zone.
+
+    ``date_format`` would go through the session zone and could move a wall
+    time that falls in a daylight-saving gap; the plain cast does not.
+    """
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def to_date(c: Column | str) -> Column:
     return F.to_date(_col(c))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cablake.functions.time import TIME_PATTERN, parse_timestamp
+from cablake.functions.time import TIME_PATTERN, format_seconds, parse_timestamp
 from cablake.schemas import MONEY, RIDE_FIELDS, RIDE_FROM_YELLOW
 
 DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
@@ -99,7 +99,7 @@ def encode_rides(yellow: DataFrame) -> DataFrame:
     src = RIDE_FROM_YELLOW
 
     def time_array(c: str) -> Column:
-        return F.array(F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss"))
+        return F.array(format_seconds(c))
 
     parts = []
     for name, kind in RIDE_FIELDS:
