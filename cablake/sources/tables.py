@@ -35,3 +35,8 @@ def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ride_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rides topic as a batch table."""
     return read_table(spark, tables_dir, "ride_messages")
+
+
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A named relation from the catalog: a table, a view or a staging model."""
+    return spark.table(name)
