@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from cablake.schemas import Service
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
 def unprefix_times(df: DataFrame, service: Service) -> DataFrame:
     """Rename the service's pickup and dropoff columns to ``pickup_datetime`` / ``dropoff_datetime``."""
     return df.withColumnsRenamed(
@@ -45,14 +37,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
-    return df.where(F.col(column) == F.lit(value))
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
-
-
 def filter_since(df: DataFrame, column: str, cutoff: str) -> DataFrame:
     """Rows at or after an inclusive cutoff; NULL times are dropped."""
     return df.where(F.col(column) >= F.lit(cutoff).cast("timestamp_ntz"))

@@ -14,6 +14,7 @@ external database instead.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -36,6 +37,8 @@ from cablake.sources.tables import file_lines
 
 LAKE_PARTITIONS = ("service", "year", "month")
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------------------
 # Lake
@@ -125,7 +128,11 @@ def backfill(
     write_partitions_dynamic(rows.hint("rebalance", *LAKE_PARTITIONS), lake_root, LAKE_PARTITIONS, compression="gzip")
     cond = F.col("year") == year
     data = read_lake(spark, lake_root, service).where(cond & F.col("month").isin(list(months)))
-    return BackfillResult(data.select(*svc.names, "year", "month"), profile_by_month(p.rows, svc), p.rejects)
+    # The profile is read from the landed months: counts need only the partition folders.
+    profile = profile_by_month(data, svc)
+    for r in profile.orderBy("year", "month").collect():
+        log.info("%s %04d-%02d: %d rows; %s", service, r.year, r.month, r.row_count, r.column_types)
+    return BackfillResult(data.select(*svc.names, "year", "month"), profile, p.rejects)
 
 
 def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,6 +250,11 @@ def ingest_clean_append(spark: SparkSession, tables_dir: str, service: str = "ye
     db = fresh_database(spark, "ingest_clean_append")
     target = SqlTarget(f"`{db}`.{svc.name}_trip_data")
     result = clean_and_append(lines, svc, months, target)
+    log.info(
+        "zero-passenger trips: %d before cleaning, %d after",
+        result.zero_passengers_before,
+        result.zero_passengers_after,
+    )
     if result.zero_passengers_after != 0:
         raise RuntimeError("zero-passenger trips left after cleaning")
     return target.read(spark)
