@@ -34,9 +34,19 @@ def lookup_join(
     return df.join(checked_broadcast(dim, max_rows), condition, how)
 
 
-def missing_keys(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def distinct_keys(parent: DataFrame, parent_key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The distinct values of ``parent_key`` as ``__parent_key``, broadcast when proven small.
+
+    Build it once and pass it to :func:`missing_keys` for several checks
+    against the same parent, so the size is checked once.
+    """
+    return checked_broadcast(parent.select(F.col(parent_key).alias("__parent_key")).distinct(), max_rows)
+
+
+def missing_keys(
+    df: DataFrame, key: str, parent: DataFrame, parent_key: str, present: DataFrame | None = None
+) -> DataFrame:
     """Rows whose non-NULL ``key`` is absent from ``parent``: a left anti join."""
-    present = parent.select(F.col(parent_key).alias("__parent_key")).distinct()
-    return df.where(F.col(key).isNotNull()).join(
-        checked_broadcast(present), F.col(key) == F.col("__parent_key"), "left_anti"
-    )
+    if present is None:
+        present = distinct_keys(parent, parent_key)
+    return df.where(F.col(key).isNotNull()).join(present, F.col(key) == F.col("__parent_key"), "left_anti")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.operators.joins import missing_keys
+from cablake.operators.joins import distinct_keys, missing_keys
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -26,9 +26,14 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def check_relationships(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose non-NULL ``column`` is absent from ``parent.parent_column``."""
-    return missing_keys(df, column, parent, parent_column)
+def check_relationships(
+    df: DataFrame, column: str, parent: DataFrame, parent_column: str, present: DataFrame | None = None
+) -> DataFrame:
+    """Rows whose non-NULL ``column`` is absent from ``parent.parent_column``.
+
+    ``present`` may carry the parent's keys prepared by ``distinct_keys``.
+    """
+    return missing_keys(df, column, parent, parent_column, present)
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
@@ -53,7 +58,9 @@ class Check:
     parent_column: str | None = None
 
 
-def failures(check: Check, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def failures(
+    check: Check, df: DataFrame, parents: dict[str, DataFrame], keys: dict | None = None
+) -> DataFrame:
     """A one-row frame with the failure count of ``check`` on ``df``.
 
     unique and accepted_values count distinct failing values; not_null and
@@ -64,8 +71,9 @@ def failures(check: Check, df: DataFrame, parents: dict[str, DataFrame]) -> Data
     elif check.kind == "not_null":
         bad = check_not_null(df.select(check.column), check.column)
     elif check.kind == "relationships":
+        present = (keys or {}).get((check.parent, check.parent_column))
         bad = check_relationships(
-            df.select(check.column), check.column, parents[check.parent], check.parent_column
+            df.select(check.column), check.column, parents[check.parent], check.parent_column, present
         )
     elif check.kind == "accepted_values":
         bad = check_accepted_values(df, check.column, check.values)
@@ -89,7 +97,12 @@ def run_checks(
     The per-check aggregates form one plan, so Spark computes each model's
     shared input once and reuses its shuffle output across the checks.
     """
-    frames = [failures(c, models[c.model], parents) for c in checks]
+    keys = {
+        (c.parent, c.parent_column): distinct_keys(parents[c.parent], c.parent_column)
+        for c in checks
+        if c.kind == "relationships"
+    }
+    frames = [failures(c, models[c.model], parents, keys) for c in checks]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

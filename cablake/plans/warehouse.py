@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cablake.functions.codes import payment_description, replace_text, trip_key
 from cablake.operators.dedup import first_per_key
-from cablake.operators.joins import lookup_join
+from cablake.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 from cablake.operators.quality import (
     Check,
     CheckFailed,
@@ -182,6 +182,7 @@ def fact_of(green_staged: DataFrame, yellow_staged: DataFrame, dim: DataFrame) -
         yellow_staged.withColumn("service_type", F.lit("Yellow"))
     )
     known = dim.where(F.col("borough") != F.lit("Unknown"))
+    bc = F.broadcast if has_at_most(known, MAX_BROADCAST_ROWS) else (lambda d: d)
     pu = known.select(
         F.col("locationid").alias("__pu_id"),
         F.col("borough").alias("pickup_borough"),
@@ -192,8 +193,8 @@ def fact_of(green_staged: DataFrame, yellow_staged: DataFrame, dim: DataFrame) -
         F.col("borough").alias("dropoff_borough"),
         F.col("zone").alias("dropoff_zone"),
     )
-    joined = lookup_join(trips_all, pu, F.col("pickup_locationid") == F.col("__pu_id"))
-    joined = lookup_join(joined, do, F.col("dropoff_locationid") == F.col("__do_id"))
+    joined = trips_all.join(bc(pu), F.col("pickup_locationid") == F.col("__pu_id"))
+    joined = joined.join(bc(do), F.col("dropoff_locationid") == F.col("__do_id"))
     return joined.select(*FACT_COLUMNS)
 
 
