@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cablake.functions.codes import payment_description, replace_text, trip_key
 from cablake.operators.dedup import first_per_key
-from cablake.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from cablake.operators.joins import MAX_BROADCAST_ROWS, distinct_keys, has_at_most
 from cablake.operators.quality import (
     Check,
     CheckFailed,
@@ -29,7 +29,6 @@ from cablake.operators.quality import (
     check_not_null,
     check_relationships,
     check_unique,
-    run_checks,
 )
 from cablake.schemas import GREEN, INT, MONEY, YELLOW, Service
 from cablake.session import work_area
@@ -263,6 +262,72 @@ def staging_checks() -> list[Check]:
     return out
 
 
+def model_check_counts(staged: DataFrame, zone_ids: DataFrame) -> DataFrame:
+    """The five staging checks of one model as one row of failure counts.
+
+    One pass over the staged rows: zone membership comes from broadcast
+    lookups, then a single aggregation with two grouping sets counts rows per
+    trip id (for ``unique``, ``not_null`` and both ``relationships`` checks)
+    and rows per unaccepted payment type (for ``accepted_values``). A final
+    global aggregate folds those groups into the counts, so the model is
+    deduplicated once for all five checks.
+    """
+    pu = zone_ids.select(F.col("__parent_key").alias("__pu"))
+    do = zone_ids.select(F.col("__parent_key").alias("__do"))
+    t = staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+    t = t.join(pu, F.col("pickup_locationid") == F.col("__pu"), "left")
+    t = t.join(do, F.col("dropoff_locationid") == F.col("__do"), "left")
+    pay = F.col("payment_type")
+    t = t.select(
+        "tripid",
+        (F.col("pickup_locationid").isNotNull() & F.col("__pu").isNull()).cast("long").alias("pu_bad"),
+        (F.col("dropoff_locationid").isNotNull() & F.col("__do").isNull()).cast("long").alias("do_bad"),
+        F.when(pay.isNotNull() & ~pay.isin(list(ACCEPTED_PAYMENT_TYPES)), pay).alias("bad_pay"),
+    )
+    groups = t.groupingSets([["tripid"], ["bad_pay"]], "tripid", "bad_pay").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("pu_bad").alias("pu"),
+        F.sum("do_bad").alias("do"),
+    )
+    by_trip = F.col("gid") == 1
+    by_pay = F.col("gid") == 2
+    return groups.agg(
+        F.count(F.when(by_trip & F.col("tripid").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(by_trip & F.col("tripid").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+        F.coalesce(F.sum(F.when(by_trip, F.col("pu"))), F.lit(0)).alias("pickup_relationships"),
+        F.coalesce(F.sum(F.when(by_trip, F.col("do"))), F.lit(0)).alias("dropoff_relationships"),
+        F.count(F.when(by_pay & F.col("bad_pay").isNotNull(), 1)).alias("accepted_values"),
+    )
+
+
+def _as_check_rows(counts: DataFrame, model: str) -> DataFrame:
+    """One row per check of ``model`` from its row of counts."""
+    rows = []
+    for check in staging_checks():
+        if check.model != model:
+            continue
+        source = {
+            "unique": "unique",
+            "not_null": "not_null",
+            "accepted_values": "accepted_values",
+        }.get(check.kind) or (
+            "pickup_relationships" if check.column == "pickup_locationid" else "dropoff_relationships"
+        )
+        failures = F.col(source).cast("long")
+        rows.append(
+            F.struct(
+                F.lit(model).alias("model"),
+                F.lit(check.column).alias("column_name"),
+                F.lit(check.kind).alias("check_name"),
+                F.lit(check.severity).alias("severity"),
+                failures.alias("failures"),
+                F.when(failures == 0, F.lit("pass")).otherwise(F.lit(check.severity)).alias("status"),
+            )
+        )
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def run_check_suite(
     green_staged: DataFrame,
     yellow_staged: DataFrame,
@@ -274,8 +339,10 @@ def run_check_suite(
     With ``fail_on_error`` the results are computed first and then
     :class:`CheckFailed` is raised if an error-level check failed.
     """
-    models = {MODEL_NAMES["green"]: green_staged, MODEL_NAMES["yellow"]: yellow_staged}
-    results = run_checks(staging_checks(), models, {"taxi_zone_lookup": seed})
+    zone_ids = distinct_keys(seed, "LocationID")
+    results = _as_check_rows(model_check_counts(green_staged, zone_ids), MODEL_NAMES["green"]).unionByName(
+        _as_check_rows(model_check_counts(yellow_staged, zone_ids), MODEL_NAMES["yellow"])
+    )
     if fail_on_error:
         raise_on_error(results)
     return results

@@ -81,3 +81,27 @@ def test_error_check_fails_run(spark, small_dir):
     empty = wh.typed_zones(zones(spark, small_dir)).where(F.lit(False))
     with pytest.raises(CheckFailed):
         wh.run_check_suite(g, y, empty, fail_on_error=True)
+
+
+def test_generic_checks_on_made_up_rows(spark):
+    from cablake.operators.quality import Check, run_checks
+
+    # Made-up model rows: a repeated id, a NULL id, an unknown zone and a bad code.
+    model = spark.createDataFrame(
+        [("a", 1, 1), ("a", 2, 9), (None, 3, 2), ("b", 99, 7), ("c", None, None)],
+        "id string, zone int, code int",
+    )
+    zones = spark.createDataFrame([(1,), (2,), (3,)], "zone_id int")
+    checks = [
+        Check("m", "id", "unique"),
+        Check("m", "id", "not_null"),
+        Check("m", "zone", "relationships", severity="error", parent="zones", parent_column="zone_id"),
+        Check("m", "code", "accepted_values", values=(1, 2)),
+    ]
+    got = {(r.column_name, r.check_name): (r.failures, r.status) for r in run_checks(checks, {"m": model}, {"zones": zones}).collect()}
+    assert got == {
+        ("id", "unique"): (1, "warn"),
+        ("id", "not_null"): (1, "warn"),
+        ("zone", "relationships"): (1, "error"),
+        ("code", "accepted_values"): (2, "warn"),
+    }
