@@ -30,6 +30,7 @@ from cablake.sinks.tables import create_empty_jdbc_table, materialize_table, wri
 from cablake.sources.raw_lines import (
     ParsedLines,
     parse_service_files,
+    require_headers,
     with_file_header,
     with_path_parts,
 )
@@ -70,9 +71,10 @@ def land_services(
     ``lake_root/service=S/year=Y/month=M``; each service keeps its own schema.
     Rejected lines go to ``rejects_path`` when given.
     """
+    require_headers(with_path_parts(lines), services)
     parsed = {}
     for svc in services:
-        p = parse_service_files(lines, svc)
+        p = parse_service_files(lines, svc, check_headers=False)
         out = _spread_months(p.rows, files_per_month).select(*svc.names, *LAKE_PARTITIONS)
         write_partitions_dynamic(out, lake_root, LAKE_PARTITIONS)
         if rejects_path:
@@ -128,10 +130,12 @@ def backfill(
     write_partitions_dynamic(rows.hint("rebalance", *LAKE_PARTITIONS), lake_root, LAKE_PARTITIONS, compression="gzip")
     cond = F.col("year") == year
     data = read_lake(spark, lake_root, service).where(cond & F.col("month").isin(list(months)))
-    # The profile is read from the landed months: counts need only the partition folders.
-    profile = profile_by_month(data, svc)
-    for r in profile.orderBy("year", "month").collect():
+    # The profile is read from the landed months (counts need only the partition
+    # folders) and kept as it was at load time: one row per chosen month.
+    rows = profile_by_month(data, svc).orderBy("year", "month").collect()
+    for r in rows:
         log.info("%s %04d-%02d: %d rows; %s", service, r.year, r.month, r.row_count, r.column_types)
+    profile = spark.createDataFrame(rows, "year int, month int, row_count bigint, column_types string")
     return BackfillResult(data.select(*svc.names, "year", "month"), profile, p.rejects)
 
 

@@ -80,22 +80,28 @@ def monthly_lines(
     return out
 
 
-def header_problems(lines: DataFrame, service: Service) -> DataFrame:
-    """Files whose line 1 is missing or differs from the service's header."""
-    expected = service.header
+def header_problems(lines: DataFrame, services: Service | Iterable[Service]) -> DataFrame:
+    """Files of the given services whose line 1 is missing or differs from their service's header.
+
+    ``lines`` carries path parts (see :func:`with_path_parts`); one aggregation
+    checks the files of every service at once.
+    """
+    services = [services] if isinstance(services, Service) else list(services)
+    expected = F.create_map(*[x for s in services for x in (F.lit(s.name), F.lit(s.header))])
     return (
-        lines.groupBy("file_path")
-        .agg(F.max(F.when(F.col("line_no") == 1, F.col("text") == F.lit(expected))).alias("ok"))
+        lines.where(F.col("service").isin([s.name for s in services]))
+        .groupBy("file_path")
+        .agg(F.max(F.when(F.col("line_no") == 1, F.col("text") == expected[F.col("service")])).alias("ok"))
         .where(~F.coalesce(F.col("ok"), F.lit(False)))
         .select("file_path")
     )
 
 
-def require_headers(lines: DataFrame, service: Service) -> None:
+def require_headers(lines: DataFrame, services: Service | Iterable[Service]) -> None:
     """Fail the job when a file's header is wrong."""
-    bad = [r.file_path for r in header_problems(lines, service).limit(10).collect()]
+    bad = [r.file_path for r in header_problems(lines, services).limit(10).collect()]
     if bad:
-        raise HeaderMismatch(f"{service.name} header mismatch in: {bad}")
+        raise HeaderMismatch(f"header mismatch in: {bad}")
 
 
 # Text shape of a non-empty field of each type; one regular expression per
