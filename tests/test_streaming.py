@@ -199,3 +199,12 @@ def test_publish_round_trip(spark, small_dir):
     orig = rows.select(F.col("PULocationID").alias("z"), F.col("total_amount").alias("t"))
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
     assert d.where(F.col("key") != F.col("pu_location_id").cast("string")).count() == 0
+
+
+def test_odd_tables(spark, odd_dir):
+    messages = pd.read_parquet(f"{odd_dir}/ride_messages.parquet")
+    decoded = [py_decode(bytes(v)) for v in messages["value"]]
+    valid = sum(d is not None for d in decoded)
+    assert rides.ride_stream_decode(spark, odd_dir).count() == valid
+    got = {r.vendor_id: r["count"] for r in rides.vendor_ride_counts(spark, odd_dir).collect()}
+    assert got == dict(Counter(d["vendor_id"] for d in decoded if d is not None))
