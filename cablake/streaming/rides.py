@@ -4,8 +4,9 @@ Every job reads the topic from the earliest offset and keeps its progress in
 a checkpoint, so a stopped job resumes where it left off and a restart
 neither loses nor repeats a message. Results are written per micro-batch
 under ``batch_id=N`` folders with overwrite, which makes a replayed batch
-idempotent; running aggregates write only the keys a batch changed, and the
-current state of a key is its row from the latest batch.
+idempotent; running aggregates write only the keys a batch changed, the
+current state of a key is its row from the latest batch, and the log is
+compacted into a snapshot every ``COMPACT_EVERY`` batches.
 
 Sources: a Kafka topic (``kafka_source``) or a folder of topic records in
 Parquet (``topic_folder_source``) with the same columns.
@@ -87,10 +88,21 @@ class StreamRun:
         return cls(f"{root}/checkpoint", f"{root}/output")
 
 
-def _batch_writer(path: str, sort_by: list[str] | None = None):
+COMPACT_EVERY = 100
+
+
+def _batch_writer(path: str, sort_by: list[str] | None = None, compact_keys: list[str] | None = None):
+    """Write each micro-batch under ``batch_id=N``; replaying a batch overwrites it.
+
+    With ``compact_keys`` the update log is compacted every ``COMPACT_EVERY``
+    batches, so reading the current state stays cheap on long-running streams.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.sortWithinPartitions(*sort_by) if sort_by else batch
         out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if compact_keys and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact_updates(batch.sparkSession, path, compact_keys, batch_id)
 
     return write
 
@@ -103,11 +115,53 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _snapshot_path(updates: str) -> str:
+    return updates.rstrip("/") + "_snapshots"
+
+
+def _latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+
+
+def _latest_snapshot(spark: SparkSession, updates: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted state and the last batch it covers, if any."""
+    try:
+        snaps = spark.read.parquet(_snapshot_path(updates))
+    except Exception as err:  # nothing compacted yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None, -1
+        raise
+    # Only the partition folder names are read here.
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def latest_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value of each key from a per-batch update log: its row from the latest batch."""
+    """Current value of each key from a per-batch update log: its row from the latest batch.
+
+    Starts from the newest compacted snapshot, when there is one, and reads
+    only the batches written after it.
+    """
+    snapshot, upto = _latest_snapshot(spark, path)
     log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
+    if snapshot is not None:
+        log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
+    return _latest_rows(log, keys).drop("batch_id")
+
+
+def compact_updates(spark: SparkSession, path: str, keys: list[str], upto: int) -> None:
+    """Write the state as of batch ``upto`` as a snapshot, so readers skip older batches.
+
+    Rewriting the same ``upto`` replaces that snapshot, so a replayed batch is harmless.
+    """
+    snapshot, prev = _latest_snapshot(spark, path)
+    log = spark.read.parquet(path).where((F.col("batch_id") > prev) & (F.col("batch_id") <= upto))
+    if snapshot is not None:
+        log = snapshot.unionByName(log)
+    _latest_rows(log, keys).write.mode("overwrite").parquet(f"{_snapshot_path(path)}/upto={upto}")
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -174,7 +228,7 @@ def ride_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _start_running(agg: DataFrame, run: StreamRun, keys: list[str], available_now: bool) -> StreamingQuery:
     w = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(f"{run.output}/updates", keys))
+        .foreachBatch(_batch_writer(f"{run.output}/updates", keys, compact_keys=keys))
         .option("checkpointLocation", run.checkpoint)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -208,3 +208,18 @@ def test_odd_tables(spark, odd_dir):
     assert rides.ride_stream_decode(spark, odd_dir).count() == valid
     got = {r.vendor_id: r["count"] for r in rides.vendor_ride_counts(spark, odd_dir).collect()}
     assert got == dict(Counter(d["vendor_id"] for d in decoded if d is not None))
+
+
+def test_compacted_state_equals_full_log(spark, tmp_path):
+    # A made-up update log: three batches changing two keys.
+    path = str(tmp_path / "updates")
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("b", 5), ("c", 1)]]):
+        spark.createDataFrame(rows, "k string, n long").write.parquet(f"{path}/batch_id={batch}")
+    full = {r.k: r.n for r in rides.latest_state(spark, path, ["k"]).collect()}
+    rides.compact_updates(spark, path, ["k"], 1)
+    spark.createDataFrame([("a", 7)], "k string, n long").write.parquet(f"{path}/batch_id=3")
+    after = {r.k: r.n for r in rides.latest_state(spark, path, ["k"]).collect()}
+    assert full == {"a": 2, "b": 5, "c": 1}
+    assert after == {"a": 7, "b": 5, "c": 1}
+    rides.compact_updates(spark, path, ["k"], 3)
+    assert {r.k: r.n for r in rides.latest_state(spark, path, ["k"]).collect()} == after
