@@ -157,7 +157,7 @@ def test_dedup_matches_python(spark, small_dir, messages):
     assert set(pairs) == keep and len(keep) < len(messages)
 
 
-def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path, expected):
+def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path, expected, monkeypatch):
     src = spark.read.parquet(f"{small_dir}/ride_messages.parquet")
     folder = str(tmp_path / "topic")
     first, second = src.where("partition = 0"), src.where("partition = 1")
@@ -171,6 +171,8 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path, expected)
     rides.run_available(rides.start_decode(source(), run))
     rides.run_available(rides.start_vendor_counts(source(), counts))
     second.coalesce(1).write.parquet(folder + "/part1")
+    # Compact after every batch from here on, so the restart also reads a snapshot.
+    monkeypatch.setattr(rides, "COMPACT_EVERY", 1)
     for _ in range(2):  # the second pass finds nothing new
         rides.run_available(rides.start_decode(source(), run))
         rides.run_available(rides.start_vendor_counts(source(), counts))
@@ -179,6 +181,9 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path, expected)
     assert decoded.select("partition", "offset").distinct().count() == len(expected)
     got = {r.vendor_id: r["count"] for r in rides.latest_state(spark, counts.output + "/updates", ["vendor_id"]).collect()}
     assert got == dict(Counter(e["vendor_id"] for e in expected))
+    import os
+
+    assert os.path.isdir(counts.output + "/updates_snapshots")
     quarantined = spark.read.parquet(run.output + "/quarantine")
     assert quarantined.count() + len(expected) == src.count()
 
