@@ -64,12 +64,15 @@ def land_services(
     lines: DataFrame,
     lake_root: str,
     services: Sequence[Service] = (GREEN, YELLOW),
-    files_per_month: int | None = 4,
+    files_per_month: int | None = None,
     rejects_path: str | None = None,
 ) -> dict[str, ParsedLines]:
     """Convert every file of the given services to typed Parquet under
     ``lake_root/service=S/year=Y/month=M``; each service keeps its own schema.
     Rejected lines go to ``rejects_path`` when given.
+
+    By default adaptive execution sizes the files of each month (and splits a
+    busy month); ``files_per_month`` asks for a fixed number of files instead.
     """
     require_headers(with_path_parts(lines), services)
     parsed = {}
@@ -91,7 +94,9 @@ def read_lake(spark: SparkSession, lake_root: str, service: str) -> DataFrame:
 def raw_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All raw green and yellow files to the lake; returns the yellow dataset read back."""
     root = work_area(spark, "raw_to_parquet")
-    land_services(spark, file_lines(spark, tables_dir), f"{root}/lake", rejects_path=f"{root}/rejects")
+    land_services(
+        spark, file_lines(spark, tables_dir), f"{root}/lake", files_per_month=4, rejects_path=f"{root}/rejects"
+    )
     return read_lake(spark, f"{root}/lake", "yellow").select(*YELLOW.names, "service", "year", "month")
 
 
