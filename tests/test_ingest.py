@@ -98,3 +98,16 @@ def test_file_profiles(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same_rows(ingest.out_of_month_trips(spark, d), d, ingest.OUT_OF_MONTH_TRIPS_SQL)
         assert_same_rows(ingest.csv_infer_schema(spark, d), d, ingest.CSV_INFER_SCHEMA_SQL)
+
+
+def test_lake_layout_and_file_counts(spark, small_dir, tmp_path):
+    import glob
+    import os
+
+    lines = spark.read.parquet(f"{small_dir}/trip_file_lines.parquet")
+    root = str(tmp_path / "lake")
+    ingest.land_services(spark, lines, root, files_per_month=4)
+    months = glob.glob(os.path.join(root, "service=*", "year=*", "month=*"))
+    assert {os.path.basename(os.path.dirname(os.path.dirname(m))) for m in months} == {"service=green", "service=yellow"}
+    for m in months:
+        assert 1 <= len(glob.glob(os.path.join(m, "*.parquet"))) <= 4, m
