@@ -49,10 +49,11 @@ def test_header_mismatch_fails(spark):
         parse_service_files(_lines(spark, rows), YELLOW)
 
 
-def test_raw_to_parquet(spark, small_dir):
-    df = ingest.raw_to_parquet(spark, small_dir)
-    assert df.columns == [*YELLOW.names, "service", "year", "month"]
-    assert_same_rows(df, small_dir, ingest.RAW_TO_PARQUET_SQL)
+def test_raw_to_parquet(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        df = ingest.raw_to_parquet(spark, d)
+        assert df.columns == [*YELLOW.names, "service", "year", "month"]
+        assert_same_rows(df, d, ingest.RAW_TO_PARQUET_SQL)
 
 
 def test_backfill_replaces_only_chosen_months(spark, small_dir, tmp_path):
@@ -71,10 +72,10 @@ def test_backfill_replaces_only_chosen_months(spark, small_dir, tmp_path):
     assert_same_rows(ingest.backfill_months(spark, small_dir), small_dir, ingest.BACKFILL_MONTHS_SQL)
 
 
-def test_sql_table_ingest(spark, small_dir):
-    df = ingest.ingest_csv_to_table(spark, small_dir)
-    assert_same_rows(df, small_dir, ingest.INGEST_CSV_TO_TABLE_SQL)
-    assert_same_rows(ingest.ingest_clean_append(spark, small_dir), small_dir, ingest.INGEST_CLEAN_APPEND_SQL)
+def test_sql_table_ingest(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same_rows(ingest.ingest_csv_to_table(spark, d), d, ingest.INGEST_CSV_TO_TABLE_SQL)
+        assert_same_rows(ingest.ingest_clean_append(spark, d), d, ingest.INGEST_CLEAN_APPEND_SQL)
 
 
 def test_replace_is_idempotent_and_append_doubles(spark, small_dir):
