@@ -26,6 +26,7 @@ def _session(name: str) -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and return the exit code."""
     parser = argparse.ArgumentParser(prog="cablake")
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -52,4 +52,5 @@ def exact_sum_sql(c: str) -> str:
 
 
 def exact_mean_sql(c: str) -> str:
+    """The same mean as SQL text (DuckDB dialect)."""
     return f"({exact_sum_sql(c)} / count({c}))"

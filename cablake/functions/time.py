@@ -53,6 +53,7 @@ def format_seconds(c: Column | str) -> Column:
 
 
 def to_date(c: Column | str) -> Column:
+    """The calendar date of a zoneless timestamp."""
     return F.to_date(_col(c))
 
 

@@ -102,6 +102,8 @@ def raw_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class BackfillResult:
+    """Landed months read back, their per-month profile and the rejected lines."""
+
     data: DataFrame
     profile: DataFrame
     rejects: DataFrame
@@ -222,6 +224,8 @@ def ingest_csv_to_table(spark: SparkSession, tables_dir: str, service: str = "ye
 
 @dataclass
 class AppendResult:
+    """Rows one run appended, zero-passenger counts before and after, and rejected lines."""
+
     appended: DataFrame
     zero_passengers_before: int
     zero_passengers_after: int

@@ -37,6 +37,7 @@ def load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_pickup_partition(df: DataFrame, pickup: str) -> DataFrame:
+    """Add pickup_year and pickup_month, the partition columns of the trip table."""
     return df.withColumns(
         {"pickup_year": F.year(pickup).cast("int"), "pickup_month": F.month(pickup).cast("int")}
     )

@@ -55,6 +55,7 @@ def eligible(df: DataFrame) -> DataFrame:
 
 
 def duration_pipeline(seed: int = 42) -> Pipeline:
+    """Feature assembly and gradient-boosted trees predicting trip minutes."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
         featuresCol="features", labelCol="minutes", maxIter=40, maxDepth=6, stepSize=0.2, seed=seed
@@ -95,6 +96,7 @@ def train_duration_model(data: DataFrame, model_path: str, seed: int = 42, test_
 
 
 def green_duration_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible green trips with the model features and the label."""
     t = trips(spark, tables_dir, GREEN)
     return eligible(duration_features(t, GREEN.pickup, GREEN.dropoff)).select(*FEATURES, "minutes")
 
@@ -156,6 +158,7 @@ def weekly_shape(pickups: DataFrame) -> DataFrame:
 
 
 def zone_clusters(shapes: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """(zone, trips, cluster) from k-means over the weekly shape vectors."""
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(shapes)
     return model.transform(shapes).select("zone", "trips", F.col("cluster").cast("int"))
 

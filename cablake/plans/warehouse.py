@@ -349,6 +349,7 @@ def run_check_suite(
 
 
 def raise_on_error(results: DataFrame) -> None:
+    """Raise :class:`CheckFailed` naming the error-level checks that failed."""
     errors = results.where(F.col("status") == "error").select("model", "column_name", "check_name")
     failed = [tuple(r) for r in errors.limit(20).collect()]
     if failed:
@@ -365,6 +366,7 @@ def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def green_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green staging rows, without publishing a view."""
     return stage(trips(spark, tables_dir, GREEN), GREEN)
 
 
@@ -398,6 +400,8 @@ def check_payment_type_accepted(spark: SparkSession, tables_dir: str) -> DataFra
 
 @dataclass
 class BuildResult:
+    """Where the warehouse was built, its fact and check tables, and whether it failed."""
+
     database: str
     fact: DataFrame
     checks: DataFrame

@@ -8,6 +8,7 @@ from cablake.schemas import SERVICES, Service
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one landed table in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -24,6 +25,7 @@ def trips(spark: SparkSession, tables_dir: str, service: str | Service) -> DataF
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone lookup: LocationID, Borough, Zone, service_zone."""
     return read_table(spark, tables_dir, "taxi_zones")
 
 

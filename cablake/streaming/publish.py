@@ -23,6 +23,8 @@ from cablake.streaming.codec import encode_rides
 
 @dataclass
 class Published:
+    """Messages ready to send and the lines rejected on the way."""
+
     messages: DataFrame
     rejects: DataFrame
 
