@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit -m cablake.cli monthly-revenue \\
+    spark-submit --py-files cablake.zip cablake/cli.py monthly-revenue \\
         --input_green 'lake/green/*/*' --input_yellow 'lake/yellow/*/*' --output reports/monthly
     python -m cablake.cli warehouse --tables /data/landed --database trips_wh
     python -m cablake.cli raw-to-parquet --tables /data/landed --lake /data/lake
