@@ -35,3 +35,30 @@ def test_buckets_and_keys_ignore_session_zone(new_york):
     assert r.s == "2020-03-08 02:30:15"
     assert r.k == hashlib.md5(b"1-2020-03-08 02:30:15").hexdigest()
     assert r.p == dt.datetime(2020, 3, 8, 2, 30, 15)
+
+
+def test_jobs_match_sql_under_a_daylight_saving_zone(new_york, small_dir):
+    from cablake.plans import analytics, reports, warehouse
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(reports.monthly_revenue_report(new_york, small_dir), small_dir, reports.MONTHLY_REVENUE_SQL)
+    assert_same_rows(warehouse.stage_green(new_york, small_dir), small_dir, warehouse.STAGE_GREEN_SQL)
+    assert_same_rows(analytics.zone_weekly_profile(new_york, small_dir), small_dir, analytics.ZONE_WEEKLY_PROFILE_SQL)
+
+
+def test_stream_results_ignore_session_zone(spark, small_dir):
+    from cablake.streaming import rides
+
+    def run():
+        return (
+            sorted(map(tuple, rides.stream_late_rides(spark, small_dir).collect())),
+            sorted(map(tuple, rides.stream_hourly_zone_counts(spark, small_dir).collect())),
+        )
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
