@@ -228,3 +228,45 @@ def test_compacted_state_equals_full_log(spark, tmp_path):
     assert after == {"a": 7, "b": 5, "c": 1}
     rides.compact_updates(spark, path, ["k"], 3)
     assert {r.k: r.n for r in rides.latest_state(spark, path, ["k"]).collect()} == after
+
+
+def test_dedup_restart_in_log_order(spark, small_dir, tmp_path, messages):
+    src = spark.read.parquet(f"{small_dir}/ride_messages.parquet")
+    cut = messages["timestamp"].sort_values().iloc[len(messages) // 2]
+    folder = str(tmp_path / "topic")
+    src.where(F.col("timestamp") < F.lit(cut)).coalesce(1).write.parquet(folder + "/part0")
+    run = rides.StreamRun.under(str(tmp_path / "run"))
+
+    def start():
+        source = spark.readStream.schema(src.schema).option("recursiveFileLookup", "true").parquet(folder)
+        return (
+            rides.without_resends(source)
+            .writeStream.outputMode("append")
+            .foreachBatch(rides._batch_writer(run.output + "/kept"))
+            .option("checkpointLocation", run.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    rides.run_available(start())
+    src.where(F.col("timestamp") >= F.lit(cut)).coalesce(1).write.parquet(folder + "/part1")
+    rides.run_available(start())
+    rides.run_available(start())
+    kept = [(r.partition, r.offset) for r in spark.read.parquet(run.output + "/kept").select("partition", "offset").collect()]
+    order = messages.sort_values(["timestamp", "partition", "offset"])
+    last, expect = {}, set()
+    for m in order.itertuples(index=False):
+        k = (m.key, bytes(m.value))
+        if k not in last or pd.Timestamp(m.timestamp) - last[k] > pd.Timedelta(hours=1):
+            expect.add((m.partition, m.offset))
+        last[k] = pd.Timestamp(m.timestamp)
+    assert len(kept) == len(set(kept)) and set(kept) == expect
+
+
+def test_vendor_snapshots_run(spark, small_dir, tmp_path):
+    q = rides.start_vendor_snapshots(rides.ride_topic(spark, small_dir), str(tmp_path / "ck"), every="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.lastProgress is not None and q.lastProgress["numInputRows"] > 0
+    finally:
+        q.stop()
