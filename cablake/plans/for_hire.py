@@ -28,9 +28,16 @@ def for_hire_trips_of(typed: DataFrame) -> DataFrame:
     )
 
 
-def run_for_hire_trips(spark: SparkSession, typed: DataFrame, out_dir: str, files: int = 24) -> DataFrame:
-    """Land typed trips as Parquet in ``files`` files, read them back and derive the columns."""
-    path = write_parquet(typed.select(*FHV.names), f"{out_dir}/fhv", mode="overwrite", files=files)
+def run_for_hire_trips(spark: SparkSession, typed: DataFrame, out_dir: str, files: int | None = 24) -> DataFrame:
+    """Land typed trips as Parquet in ``files`` files, read them back and derive the columns.
+
+    ``files=None`` lets adaptive execution size the files instead, which is
+    the better choice once the table no longer fits a fixed number of files.
+    """
+    landed = typed.select(*FHV.names)
+    if files is None:
+        landed = landed.hint("rebalance")
+    path = write_parquet(landed, f"{out_dir}/fhv", mode="overwrite", files=files)
     return for_hire_trips_of(spark.read.parquet(path))
 
 

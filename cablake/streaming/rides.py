@@ -36,24 +36,43 @@ EPOCH = "1970-01-01 00:00:00"
 # ---------------------------------------------------------------------------
 
 
-def topic_folder_source(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """A streaming read of topic records stored as Parquet files in ``folder``."""
+def topic_folder_source(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A streaming read of topic records stored as Parquet files in ``folder``.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a long backlog is
+    worked off in steady batches instead of one huge one.
+    """
     reader = spark.readStream.schema(TOPIC)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
-    """A Kafka topic from the earliest offset, keys as text (needs the Kafka connector)."""
-    df = (
+def kafka_source(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    max_offsets_per_trigger: int | None = 10_000_000,
+    **options: str,
+) -> DataFrame:
+    """A Kafka topic from the earliest offset, keys as text (needs the Kafka connector).
+
+    Each micro-batch reads at most ``max_offsets_per_trigger`` messages, so
+    catching up on a long topic keeps batch sizes and state updates bounded.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .options(**options)
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    df = reader.options(**options).load()
     return df.withColumn("key", F.col("key").cast("string"))
 
 

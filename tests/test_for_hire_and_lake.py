@@ -94,3 +94,9 @@ def test_transform_rows_with_user_code(spark, small_dir):
         F.upper(F.trim("dispatching_base_num")).alias("base"), "PULocationID"
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_for_hire_landing_sized_adaptively(spark, small_dir, tmp_path):
+    typed = spark.read.parquet(f"{small_dir}/fhv_trips.parquet")
+    out = fh.run_for_hire_trips(spark, typed, str(tmp_path / "fhv"), files=None)
+    assert out.count() == typed.count()

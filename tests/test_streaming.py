@@ -270,3 +270,15 @@ def test_vendor_snapshots_run(spark, small_dir, tmp_path):
         assert q.lastProgress is not None and q.lastProgress["numInputRows"] > 0
     finally:
         q.stop()
+
+
+def test_bounded_batches_give_the_same_counts(spark, small_dir, tmp_path, expected):
+    src = spark.read.parquet(f"{small_dir}/ride_messages.parquet")
+    folder = str(tmp_path / "topic")
+    src.repartition(4).write.parquet(folder)
+    run = rides.StreamRun.under(str(tmp_path / "run"))
+    topic = rides.topic_folder_source(spark, folder, max_files_per_trigger=1)
+    q = rides.run_available(rides.start_vendor_counts(topic, run))
+    assert q.lastProgress["batchId"] >= 3
+    got = {r.vendor_id: r["count"] for r in rides.latest_state(spark, run.output + "/updates", ["vendor_id"]).collect()}
+    assert got == dict(Counter(e["vendor_id"] for e in expected))
