@@ -220,7 +220,10 @@ def hourly_revenue(
     cutoff: str = "2020-01-01 00:00:00",
 ) -> DataFrame:
     """Hourly revenue and trip count per pickup zone for one service from a cutoff."""
-    svc = GREEN if service == "green" else YELLOW
+    cabs = {GREEN.name: GREEN, YELLOW.name: YELLOW}
+    if service not in cabs:
+        raise ValueError(f"service must be one of {sorted(cabs)}, not {service!r}")
+    svc = cabs[service]
     return hourly_revenue_of(trips(spark, tables_dir, svc), svc.pickup, cutoff)
 
 

@@ -47,3 +47,13 @@ def test_payment_sql_function(spark):
     register_sql_functions(spark)
     got = [r[0] for r in spark.sql("SELECT payment_type_description(c) FROM VALUES (1), (6), (7), (NULL) AS t(c)").collect()]
     assert got == ["Credit Card", "Voided trip", None, None]
+
+
+def test_hourly_revenue_for_yellow_and_bad_service(spark, small_dir):
+    import pytest
+
+    yellow = reports.hourly_revenue(spark, small_dir, service="yellow")
+    sql = reports.HOURLY_REVENUE_SQL.replace("green_trips", "yellow_trips").replace("lpep_", "tpep_")
+    assert_same_rows(yellow, small_dir, sql)
+    with pytest.raises(ValueError):
+        reports.hourly_revenue(spark, small_dir, service="fhv")
