@@ -71,10 +71,25 @@ def base_number_label(c: Column | str) -> Column:
     return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
 
 
+def base_number_label_sql(column: str) -> str:
+    """The base-label rule as a Spark SQL expression."""
+    n = f"try_cast(substring({column}, 2) AS BIGINT)"
+    return (
+        f"CASE WHEN substring({column}, 2) RLIKE '^[0-9]+$' AND {n} IS NOT NULL THEN "
+        f"concat(CASE WHEN {n} % 7 = 0 THEN 's/' WHEN {n} % 3 = 0 THEN 'a/' ELSE 'e/' END, "
+        f"format_string('%03x', {n})) END"
+    )
+
+
 def register_sql_functions(spark) -> None:
     """Register the code lookups as temporary SQL functions, so SQL-defined models
-    can call ``payment_type_description(payment_type)`` like a macro."""
+    can call ``payment_type_description(payment_type)`` and
+    ``base_number_label(dispatching_base_num)`` like macros."""
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION payment_type_description(payment_type INT) "
         f"RETURNS STRING RETURN {payment_description_sql('payment_type')}"
     )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION base_number_label(base_num STRING) "
+        f"RETURNS STRING RETURN {base_number_label_sql('base_num')}"
+    )

@@ -57,3 +57,13 @@ def test_hourly_revenue_for_yellow_and_bad_service(spark, small_dir):
     assert_same_rows(yellow, small_dir, sql)
     with pytest.raises(ValueError):
         reports.hourly_revenue(spark, small_dir, service="fhv")
+
+
+def test_base_label_sql_function(spark, small_dir):
+    from cablake.functions.codes import base_number_label, register_sql_functions
+
+    register_sql_functions(spark)
+    spark.read.parquet(f"{small_dir}/fhv_trips.parquet").createOrReplaceTempView("fhv_for_labels")
+    both = spark.sql("SELECT dispatching_base_num AS b, base_number_label(dispatching_base_num) AS s FROM fhv_for_labels")
+    both = both.withColumn("d", base_number_label("b"))
+    assert both.where(~F.col("s").eqNullSafe(F.col("d"))).count() == 0
