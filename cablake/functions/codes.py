@@ -66,7 +66,7 @@ def base_number_label(c: Column | str) -> Column:
     """
     c = _col(c)
     rest = F.substring(c, 2, 1 << 30)
-    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint"))
+    n = F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("bigint"))
     prefix = F.when(n % 7 == 0, F.lit("s/")).when(n % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
     return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
 
@@ -75,7 +75,7 @@ def base_number_label_sql(column: str) -> str:
     """The base-label rule as a Spark SQL expression."""
     n = f"try_cast(substring({column}, 2) AS BIGINT)"
     return (
-        f"CASE WHEN substring({column}, 2) RLIKE '^[0-9]+$' AND {n} IS NOT NULL THEN "
+        f"CASE WHEN substring({column}, 2) RLIKE r'^[0-9]+\\z' AND {n} IS NOT NULL THEN "
         f"concat(CASE WHEN {n} % 7 = 0 THEN 's/' WHEN {n} % 3 = 0 THEN 'a/' ELSE 'e/' END, "
         f"format_string('%03x', {n})) END"
     )

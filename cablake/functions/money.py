@@ -10,6 +10,9 @@ remainder sum grows by less than 1e6 per row.
 
 The two sums are combined into a double only once per group, with the same
 two IEEE operations everywhere, so every engine gets the same bits.
+
+Values that fixed point cannot hold (finer than a micro-unit, a trillion or
+more, infinite or not a number) are summed as plain doubles and added at the end.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICRO = 1_000_000.0
+LARGEST = 1e12
 
 
 def _col(c: Column | str) -> Column:
@@ -33,8 +37,13 @@ def _parts(c: Column) -> tuple[Column, Column]:
 
 def exact_sum(c: Column | str) -> Column:
     """Sum skipping NULL, exact at micro-unit grain, as double; NULL when no value is present."""
-    whole, frac = _parts(_col(c))
-    return F.sum(whole).cast("double") + F.sum(frac).cast("double") / F.lit(MICRO)
+    c = _col(c).cast("double")
+    units = c * F.lit(MICRO)
+    fixed = (F.abs(c) < LARGEST) & (F.abs(units - F.rint(units)) < 1e-3)
+    whole, frac = _parts(F.when(fixed, c))
+    exact = F.sum(whole).cast("double") + F.sum(frac).cast("double") / F.lit(MICRO)
+    rest = F.sum(F.when(~fixed, c))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def exact_mean(c: Column | str) -> Column:

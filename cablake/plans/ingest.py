@@ -128,15 +128,20 @@ def backfill(
 
     Dynamic partition overwrite replaces exactly the month folders being
     written, so reloading a month never duplicates rows and other months
-    stay untouched. A chosen month with no accepted lines is left as it was.
+    stay untouched. A chosen month with no accepted lines becomes empty.
     """
     svc = SERVICES[service]
+    months = list(months)
     pairs = [(year, m) for m in months]
     p = parse_service_files(lines, svc, months=pairs)
     rows = p.rows.select(*svc.names, *LAKE_PARTITIONS)
     write_partitions_dynamic(rows.hint("rebalance", *LAKE_PARTITIONS), lake_root, LAKE_PARTITIONS, compression="gzip")
+    landed = {r.month for r in p.rows.select("month").distinct().collect()}
+    for month in set(months) - landed:
+        nothing = spark.createDataFrame([], p.rows.select(*svc.names).schema)
+        nothing.write.mode("overwrite").parquet(f"{lake_root}/service={service}/year={year}/month={month}")
     cond = F.col("year") == year
-    data = read_lake(spark, lake_root, service).where(cond & F.col("month").isin(list(months)))
+    data = read_lake(spark, lake_root, service).where(cond & F.col("month").isin(months))
     # The profile is read from the landed months (counts need only the partition
     # folders) and kept as it was at load time: one row per chosen month.
     rows = profile_by_month(data, svc).orderBy("year", "month").collect()
@@ -317,8 +322,8 @@ def infer_file_schemas(lines: DataFrame, sample: int = 100) -> DataFrame:
     fields = first.select("file_path", F.posexplode(F.split(F.col("text"), ",", -1)).alias("__pos", "__v"))
     fields = fields.where(F.col("__v") != "")
     votes = fields.groupBy("file_path", (F.col("__pos") + 1).alias("position")).agg(
-        F.bool_and(F.col("__v").rlike(r"^-?\d+$")).alias("__int"),
-        F.bool_and(F.col("__v").rlike(r"^-?(\d+\.?\d*|\.\d+)$")).alias("__double"),
+        F.bool_and(F.col("__v").rlike(r"^-?\d+\z")).alias("__int"),
+        F.bool_and(F.col("__v").rlike(r"^-?(\d+\.?\d*|\.\d+)\z")).alias("__double"),
         F.bool_and(parse_timestamp(F.col("__v")).isNotNull()).alias("__ts"),
     )
     headers = t.where(F.col("line_no") == 1).select(

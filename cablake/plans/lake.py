@@ -83,7 +83,7 @@ def external_trip_table(spark: SparkSession, tables_dir: str, location: str | No
     """Green trip files already in the lake, registered as a table queried in place."""
     db = fresh_database(spark, "external_trip_table")
     loc = location or table_path(tables_dir, "green_trips")
-    partitioned = bool(location) and _looks_partitioned(spark, loc)
+    partitioned = _looks_partitioned(spark, loc)
     return external_table(spark, f"`{db}`.green_trips_external", loc, partitioned=partitioned).select(
         *GREEN.names
     )

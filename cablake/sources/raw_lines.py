@@ -50,13 +50,13 @@ def with_path_parts(lines: DataFrame) -> DataFrame:
     def part(i: int):
         return F.try_element_at(parts, F.lit(i))
 
-    in_raw = (part(-5) == F.lit("raw")) & part(-3).rlike(r"^\d{4}$") & part(-2).rlike(r"^\d{2}$")
+    in_raw = (part(1) == F.lit("raw")) & part(3).rlike(r"^\d{4}\z") & part(4).rlike(r"^\d{2}\z") & part(5).isNotNull()
     line = F.col("line")
     return lines.withColumns(
         {
-            "service": F.when(in_raw, part(-4)),
-            "year": F.when(in_raw, part(-3).cast("int")),
-            "month": F.when(in_raw, part(-2).cast("int")),
+            "service": F.when(in_raw, part(2)),
+            "year": F.when(in_raw, part(3).cast("int")),
+            "month": F.when(in_raw, part(4).cast("int")),
             "text": F.when(line.endswith("\r"), F.expr("substr(line, 1, length(line) - 1)")).otherwise(line),
         }
     )
@@ -67,17 +67,14 @@ def monthly_lines(
 ) -> DataFrame:
     """Lines of one service's files, optionally only for the given (year, month) pairs.
 
-    The filters are on the path, so a lake laid out by path reads only the
-    chosen files.
+    The filter is on the start of the path, which Parquet checks against its
+    statistics, so other files' lines are not read.
     """
-    out = with_path_parts(lines).where(F.col("service") == service)
-    if months is not None:
-        cond = None
-        for y, m in months:
-            c = (F.col("year") == y) & (F.col("month") == m)
-            cond = c if cond is None else (cond | c)
-        out = out.where(cond if cond is not None else F.lit(False))
-    return out
+    folders = [f"raw/{service}/"] if months is None else [f"raw/{service}/{y:04d}/{m:02d}/" for y, m in months]
+    chosen = F.lit(False)
+    for folder in folders:
+        chosen = chosen | F.startswith("file_path", F.lit(folder))
+    return with_path_parts(lines.where(chosen)).where(F.col("service") == service)
 
 
 def header_problems(lines: DataFrame, services: Service | Iterable[Service]) -> DataFrame:
@@ -124,41 +121,49 @@ def line_pattern(service: Service, require_all_fields: bool = False) -> str:
             parts.append(f"(?:{shape.replace('*', '+') if dtype.simpleString() == 'string' else shape})")
         else:
             parts.append(f"(?:{shape})?")
-    return "^" + ",".join(parts) + "$"
+    return "^" + ",".join(parts) + r"\z"
 
 
-def _typed(field: Column, dtype: T.DataType) -> Column:
-    """Typed value of a field whose shape is already checked; NULL when empty or out of range."""
+def _typed(field: Column, dtype: T.DataType, below: float | None = None) -> Column:
+    """Typed value of a field whose shape is already checked; NULL when empty or out of range.
+
+    ``below`` bounds the size of decimal fields.
+    """
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         value = F.substring_index(field, ".", 1).try_cast(dtype)
     elif isinstance(dtype, T.TimestampNTZType):
         value = field.try_cast("timestamp_ntz")
     elif isinstance(dtype, T.DoubleType):
         value = field.try_cast("double")
+        if below is not None:
+            value = F.when(F.abs(value) < below, value)
     else:
         value = field
     return F.when(field != "", value)
 
 
-def _field_problem(field: Column, dtype: T.DataType, name: str, require_all_fields: bool) -> Column:
+def _field_problem(field: Column, dtype: T.DataType, name: str, require_all_fields: bool, below: float | None) -> Column:
     """Why one field is bad, or NULL; only evaluated for lines that failed the fast check."""
     t = dtype.simpleString()
     empty = F.coalesce(field, F.lit("")) == ""
-    shape_ok = F.coalesce(field.rlike("^(?:" + FIELD_SHAPES[t] + ")$"), F.lit(False))
+    shape_ok = F.coalesce(field.rlike("^(?:" + FIELD_SHAPES[t] + r")\z"), F.lit(False))
     bad = F.when(~empty & ~shape_ok, F.lit(f"bad {name}"))
     if t != "string":
-        bad = F.coalesce(bad, F.when(~empty & _typed(field, dtype).isNull(), F.lit(f"bad {name}")))
+        bad = F.coalesce(bad, F.when(~empty & _typed(field, dtype, below).isNull(), F.lit(f"bad {name}")))
     if require_all_fields:
         bad = F.coalesce(F.when(empty, F.lit(f"empty {name}")), bad)
     return bad
 
 
-def parse_lines(lines: DataFrame, service: Service, require_all_fields: bool = False) -> ParsedLines:
+def parse_lines(
+    lines: DataFrame, service: Service, require_all_fields: bool = False, below: float | None = None
+) -> ParsedLines:
     """Parse data lines (with ``text`` and path parts, see :func:`with_path_parts`).
 
     A well-formed line costs one regular-expression match, one split and one
     cast per field; the per-field reasons are worked out only for lines that
-    fail. ``require_all_fields`` also rejects a line with any empty field.
+    fail. ``require_all_fields`` also rejects a line with any empty field, and
+    ``below`` one with a decimal field of that size or more.
     """
     n = len(service.columns)
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
@@ -178,7 +183,7 @@ def parse_lines(lines: DataFrame, service: Service, require_all_fields: bool = F
         "__f",
         "__shape_ok",
         *[
-            _typed(F.try_element_at(F.col("__f"), F.lit(i + 1)), dtype).alias(name)
+            _typed(F.try_element_at(F.col("__f"), F.lit(i + 1)), dtype, below).alias(name)
             for i, (name, dtype) in enumerate(service.columns)
         ],
     )
@@ -190,7 +195,7 @@ def parse_lines(lines: DataFrame, service: Service, require_all_fields: bool = F
             field = F.try_element_at(F.col("__f"), F.lit(i + 1))
             in_range = in_range & ((field == "") | F.col(name).isNotNull())
     problems = [F.when(F.size("__f") != n, F.lit(f"expected {n} fields"))] + [
-        _field_problem(F.try_element_at(F.col("__f"), F.lit(i + 1)), dtype, name, require_all_fields)
+        _field_problem(F.try_element_at(F.col("__f"), F.lit(i + 1)), dtype, name, require_all_fields, below)
         for i, (name, dtype) in enumerate(service.columns)
     ]
     reason = F.when(~(F.col("__shape_ok") & in_range), F.coalesce(*problems, F.lit("malformed line")))
@@ -216,12 +221,13 @@ def parse_service_files(
     months: Iterable[tuple[int, int]] | None = None,
     check_headers: bool = True,
     require_all_fields: bool = False,
+    below: float | None = None,
 ) -> ParsedLines:
     """Select one service's files, check their headers and parse their lines."""
     chosen = monthly_lines(lines, service.name, months)
     if check_headers:
         require_headers(chosen, service)
-    return parse_lines(chosen, service, require_all_fields=require_all_fields)
+    return parse_lines(chosen, service, require_all_fields, below)
 
 
 # ---------------------------------------------------------------------------

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from cablake.functions.time import TIME_PATTERN, format_seconds, parse_timestamp
 from cablake.schemas import MONEY, RIDE_FIELDS, RIDE_FROM_YELLOW
 
-DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
+DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 
 
 # Each ride field is read as a VARIANT, so its JSON type can be checked exactly.
@@ -31,6 +31,8 @@ _WIRE = T.StructType(
     + [T.StructField("_corrupt_record", T.StringType(), True)]
 )
 
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
 
 def decoded_fields(r: Column) -> tuple[list[Column], Column]:
     """Typed ride fields from the parsed record ``r``, and whether every field is valid."""
@@ -73,8 +75,9 @@ def decode(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = messages.withColumns(
         {
-            "__r": F.from_json(text, _WIRE, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}),
-            "__whole": F.is_valid_utf8(text) & F.rtrim(text).endswith("}"),
+            "__r": F.from_json(text, _WIRE, _STRICT),
+            # The parser stops after the first value; within brackets, the whole text must be one.
+            "__whole": F.is_valid_utf8(text) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1),
         }
     )
     r = F.col("__r")
@@ -111,6 +114,7 @@ def encode_rides(yellow: DataFrame) -> DataFrame:
         elif kind == "string":
             parts.append(F.col(c).cast("string").alias(name))
         else:
-            parts.append(F.col(c).cast(MONEY).cast("string").alias(name))
+            # A plain cast would write small amounts with an exponent in some sessions.
+            parts.append(F.replace(F.format_number(F.col(c).cast(MONEY), 9), F.lit(","), F.lit("")).alias(name))
     value = F.encode(F.to_json(F.struct(*parts)), "UTF-8")
     return yellow.select(F.col(src["pu_location_id"]).cast("string").alias("key"), value.alias("value"))

@@ -19,6 +19,11 @@ from cablake.session import work_area
 from cablake.sources.raw_lines import parse_service_files
 from cablake.sources.tables import file_lines
 from cablake.streaming.codec import encode_rides
+from cablake.streaming.rides import read_batches
+
+
+# Messages hold amounts with 38 digits, nine of them behind the point.
+LARGEST_AMOUNT = 1e29
 
 
 @dataclass
@@ -31,7 +36,7 @@ class Published:
 
 def ride_messages_from_lines(lines: DataFrame) -> Published:
     """(key, value) messages for every complete, parsable yellow line, repeats kept."""
-    parsed = parse_service_files(lines, YELLOW, require_all_fields=True)
+    parsed = parse_service_files(lines, YELLOW, require_all_fields=True, below=LARGEST_AMOUNT)
     return Published(encode_rides(parsed.rows), parsed.rejects)
 
 
@@ -50,11 +55,12 @@ def publish(
             .save()
         )
     elif topic_folder:
+        sent = read_batches(messages.sparkSession, topic_folder, "offset long").agg(F.max("offset")).first()[0]
         stamped = messages.withColumns(
             {
                 "topic": F.lit(topic),
                 "partition": F.pmod(F.hash("key"), F.lit(2)).cast("int"),
-                "offset": F.monotonically_increasing_id(),
+                "offset": F.monotonically_increasing_id() + (0 if sent is None else sent + 1),
                 "timestamp": F.localtimestamp(),
                 "timestampType": F.lit(0),
             }

@@ -14,23 +14,19 @@ Parquet (``topic_folder_source``) with the same columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cablake.functions.time import hour_start
 from cablake.schemas import TOPIC
 from cablake.session import work_area
+from cablake.sources.tables import table_path
 from cablake.streaming.codec import RIDE_COLUMNS, valid_rides
 
-EPOCH = "1970-01-01 00:00:00"
-
-
 # ---------------------------------------------------------------------------
 # Sources and sinks
 # ---------------------------------------------------------------------------
@@ -78,23 +74,13 @@ def kafka_source(
 
 def ride_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed ``ride_messages`` table read as a stream."""
+    path = table_path(tables_dir, "ride_messages")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory():
+        return topic_folder_source(spark, path)
     return topic_folder_source(spark, tables_dir, "ride_messages.parquet")
 
 
-def event_time(c: Column | str) -> Column:
-    """A zoneless time as a zoned timestamp of the same instant in UTC.
-
-    Watermarks need a zoned timestamp; going through epoch microseconds keeps
-    the conversion independent of the session time zone.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), c))
-
-
-def _epoch_ms(ts: pd.Series) -> pd.Series:
-    return (ts - pd.Timestamp(EPOCH)) // pd.Timedelta(milliseconds=1)
-
-
 @dataclass
 class StreamRun:
     """Where a job keeps its checkpoint and output."""
@@ -158,14 +144,15 @@ def _latest_snapshot(spark: SparkSession, updates: str) -> tuple[DataFrame | Non
     return snaps.where(F.col("upto") == upto).drop("upto"), upto
 
 
-def latest_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_state(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """Current value of each key from a per-batch update log: its row from the latest batch.
 
     Starts from the newest compacted snapshot, when there is one, and reads
-    only the batches written after it.
+    only the batches written after it. With ``schema``, the result is an empty
+    table of it when no batch has written yet; without, that is an error.
     """
     snapshot, upto = _latest_snapshot(spark, path)
-    log = spark.read.parquet(path)
+    log = read_batches(spark, path, schema and f"{schema}, batch_id int", keep_id=True)
     if snapshot is not None:
         log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
     return _latest_rows(log, keys).drop("batch_id")
@@ -183,11 +170,13 @@ def compact_updates(spark: SparkSession, path: str, keys: list[str], upto: int)
     _latest_rows(log, keys).write.mode("overwrite").parquet(f"{_snapshot_path(path)}/upto={upto}")
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str | None, keep_id: bool = False) -> DataFrame:
+    """All rows that micro-batches wrote under ``path``; an empty table of ``schema`` when there are none."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        log = spark.read.parquet(path)
+        return log if keep_id else log.drop("batch_id")
     except Exception as err:  # no batch has produced output yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if schema and ("PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)):
             return spark.createDataFrame([], schema)
         raise
 
@@ -236,7 +225,7 @@ def ride_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rides decoded from the whole topic, one row per valid message."""
     run = StreamRun.under(work_area(spark, "ride_stream_decode"))
     run_available(start_decode(ride_topic(spark, tables_dir), run))
-    return _read_batches(spark, f"{run.output}/valid", DECODED_SCHEMA)
+    return read_batches(spark, f"{run.output}/valid", DECODED_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -281,7 +270,9 @@ def vendor_ride_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-vendor counts after the whole topic."""
     run = StreamRun.under(work_area(spark, "vendor_ride_counts"))
     run_available(start_vendor_counts(ride_topic(spark, tables_dir), run))
-    return latest_state(spark, f"{run.output}/updates", ["vendor_id"]).select("vendor_id", "count")
+    return latest_state(spark, f"{run.output}/updates", ["vendor_id"], "vendor_id string, count long").select(
+        "vendor_id", "count"
+    )
 
 
 def zone_revenue(topic: DataFrame) -> DataFrame:
@@ -295,7 +286,7 @@ def stream_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final ride count and revenue per pickup zone after the whole topic."""
     run = StreamRun.under(work_area(spark, "stream_zone_revenue"))
     run_available(_start_running(zone_revenue(ride_topic(spark, tables_dir)), run, ["pu_location_id"], True))
-    out = latest_state(spark, f"{run.output}/updates", ["pu_location_id"])
+    out = latest_state(spark, f"{run.output}/updates", ["pu_location_id"], "pu_location_id int, rides long, total_amount decimal(38,9)")
     return out.select("pu_location_id", "rides", F.col("total_amount").cast("decimal(38,9)"))
 
 
@@ -313,54 +304,52 @@ def with_hour_deadline(rides: DataFrame) -> DataFrame:
     return rides.withColumns({"hour": hour, "on_time": F.col("timestamp") <= deadline})
 
 
-def _count_hour_zone(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running count for one (hour, zone); the state is dropped once the hour is closed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    n = state.get[0] if state.exists else 0
-    for b in batches:
-        n += len(b)
-    state.update((n,))
-    hour = pd.Timestamp(key[0])
-    close = hour + pd.Timedelta(hours=1 + LATENESS_HOURS)
-    state.setTimeoutTimestamp(int(_epoch_ms(pd.Series([close]))[0]))
-    yield pd.DataFrame({"hour": [hour], "pu_location_id": [key[1]], "rides": [n]})
+def start_hourly_zone_counts(topic: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Count on-time rides per (pickup hour, zone) and put late ones aside.
 
+    Each micro-batch writes its own counts to ``output/counts``, which
+    :func:`hourly_zone_counts` adds up, and its late rides to ``output/late``.
+    No state is held between batches, so the result does not depend on how the
+    topic's partitions are spread over batches, and a closed hour takes no memory.
+    """
 
-def hourly_zone_counts(topic: DataFrame) -> DataFrame:
-    """Rides per (pickup hour, zone) counting only on-time arrivals.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rides = with_hour_deadline(valid_rides(batch)).persist()
+        try:
+            counts = rides.where("on_time").groupBy("hour", "pu_location_id").agg(F.count(F.lit(1)).alias("rides"))
+            counts.write.mode("overwrite").parquet(f"{run.output}/counts/batch_id={batch_id}")
+            _delays(rides.where("NOT on_time")).write.mode("overwrite").parquet(f"{run.output}/late/batch_id={batch_id}")
+        finally:
+            rides.unpersist()
+
+    return _start_batches(topic, write, run, available_now)
 
-    The watermark follows broker time. Once it passes an hour's deadline no
-    on-time ride for that hour can still arrive, so its state is dropped.
-    """
-    rides = with_hour_deadline(valid_rides(topic)).where("on_time")
-    rides = rides.withColumn("__event", event_time("timestamp")).withWatermark("__event", "10 minutes")
-    return rides.select("__event", "hour", "pu_location_id").groupBy("hour", "pu_location_id").applyInPandasWithState(
-        _count_hour_zone,
-        "hour timestamp_ntz, pu_location_id int, rides long",
-        "rides long",
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+
+def _start_batches(topic: DataFrame, write: Callable[[DataFrame, int], None], run: StreamRun, available_now: bool) -> StreamingQuery:
+    w = topic.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def hourly_zone_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """On-time rides per pickup hour and zone over all batches so far."""
+    counts = read_batches(spark, f"{run.output}/counts", "hour timestamp_ntz, pu_location_id int, rides long")
+    return counts.groupBy("hour", "pu_location_id").agg(F.sum("rides").alias("rides"))
 
 
 def stream_hourly_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final on-time ride counts per pickup hour and zone after the whole topic."""
-    root = work_area(spark, "stream_hourly_zone_counts")
-    run = StreamRun.under(root)
-    topic = ride_topic(spark, tables_dir)
-    run_available(_start_running(hourly_zone_counts(topic), run, ["hour", "pu_location_id"], True))
-    late = StreamRun.under(root + "/late")
-    run_available(start_late_rides(ride_topic(spark, tables_dir), late))
-    return latest_state(spark, f"{run.output}/updates", ["hour", "pu_location_id"]).select(
-        "hour", "pu_location_id", "rides"
-    )
+    run = StreamRun.under(work_area(spark, "stream_hourly_zone_counts"))
+    run_available(start_hourly_zone_counts(ride_topic(spark, tables_dir), run))
+    return hourly_zone_counts(spark, run)
 
 
 def late_rides(topic: DataFrame) -> DataFrame:
     """Valid rides reaching the topic more than two hours after their pickup hour ends."""
-    rides = with_hour_deadline(valid_rides(topic)).where(~F.col("on_time"))
+    return _delays(with_hour_deadline(valid_rides(topic)).where(~F.col("on_time")))
+
+
+def _delays(rides: DataFrame) -> DataFrame:
     delay_us = F.timestamp_diff("MICROSECOND", "tpep_dropoff_datetime", "timestamp")
     return rides.select(
         "partition",
@@ -387,67 +376,47 @@ def stream_late_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ride that reached the topic more than two hours after its pickup hour ended."""
     run = StreamRun.under(work_area(spark, "stream_late_rides"))
     run_available(start_late_rides(ride_topic(spark, tables_dir), run))
-    return spark.read.parquet(run.output)
+    return read_batches(
+        spark,
+        run.output,
+        "partition int, offset long, tpep_pickup_datetime timestamp_ntz, arrived_at timestamp_ntz, delay_minutes long",
+    )
 
 
 # ---------------------------------------------------------------------------
 # Re-sent messages
 # ---------------------------------------------------------------------------
 
-RESEND_WINDOW_MS = 3600 * 1000
-
-
-def _drop_resends(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a message unless the same key and value was seen at most an hour earlier."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames).sort_values(["timestamp", "partition", "offset"])
-    last = state.get[0] if state.exists else None
-    keep = []
-    for ts in _epoch_ms(pdf["timestamp"]).tolist():
-        keep.append(last is None or ts - last > RESEND_WINDOW_MS)
-        last = ts
-    state.update((last,))
-    state.setTimeoutTimestamp(last + RESEND_WINDOW_MS + 1)
-    kept = pdf[keep]
-    if len(kept):
-        yield kept[["partition", "offset", "key", "value"]]
-
-
-def without_resends(topic: DataFrame) -> DataFrame:
-    """Messages minus producer re-sends, in log order (timestamp, partition, offset).
-
-    Messages are grouped by key and a SHA-256 of the value, so identical
-    copies meet in one group; the state per group is the time of its last
-    copy and expires an hour later, when no further copy could be a re-send.
+RESEND_WINDOW = "INTERVAL 1 HOUR"
+
+
+def start_message_log(topic: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Keep every message once, with a digest of its value, in ``output/log``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = batch.select("partition", "offset", "key", "value", "timestamp", F.sha2("value", 256).alias("digest"))
+        log.write.mode("overwrite").parquet(f"{run.output}/log/batch_id={batch_id}")
+
+    return _start_batches(topic, write, run, available_now)
+
+
+def without_resends(log: DataFrame) -> DataFrame:
+    """Messages minus producer re-sends.
+
+    A message is a re-send if the copy before it in log order (timestamp,
+    partition, offset) is at most an hour older. Copies can reach the stream in
+    any order when partitions advance unevenly, so this is decided on the log
+    and not while it is read.
     """
-    t = topic.withColumn("__event", event_time("timestamp")).withWatermark("__event", "10 minutes")
-    t = t.withColumn("__digest", F.sha2(F.col("value"), 256))
-    return t.select("key", "__digest", "value", "partition", "offset", "timestamp", "__event").groupBy(
-        "key", "__digest"
-    ).applyInPandasWithState(
-        _drop_resends,
-        "partition int, offset long, key string, value binary",
-        "last_ms long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    copies = Window.partitionBy("key", "digest").orderBy("timestamp", "partition", "offset")
+    marked = log.withColumn("__before", F.lag("timestamp").over(copies))
+    first = F.col("__before").isNull() | (F.col("timestamp") > F.col("__before") + F.expr(RESEND_WINDOW))
+    return marked.where(first).select("partition", "offset", "key", "value")
 
 
 def ride_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic without re-sent messages, first copies kept, valid or not."""
     run = StreamRun.under(work_area(spark, "ride_stream_dedup"))
-    q = (
-        without_resends(ride_topic(spark, tables_dir))
-        .writeStream.outputMode("append")
-        .foreachBatch(_batch_writer(f"{run.output}/kept"))
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
-    return _read_batches(spark, f"{run.output}/kept", "partition int, offset bigint, key string, value binary")
+    run_available(start_message_log(ride_topic(spark, tables_dir), run))
+    log = "partition int, offset long, key string, value binary, timestamp timestamp_ntz, digest string"
+    return without_resends(read_batches(spark, f"{run.output}/log", log))

@@ -239,20 +239,13 @@ def test_dedup_restart_in_log_order(spark, small_dir, tmp_path, messages):
 
     def start():
         source = spark.readStream.schema(src.schema).option("recursiveFileLookup", "true").parquet(folder)
-        return (
-            rides.without_resends(source)
-            .writeStream.outputMode("append")
-            .foreachBatch(rides._batch_writer(run.output + "/kept"))
-            .option("checkpointLocation", run.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        return rides.start_message_log(source, run)
 
     rides.run_available(start())
     src.where(F.col("timestamp") >= F.lit(cut)).coalesce(1).write.parquet(folder + "/part1")
     rides.run_available(start())
     rides.run_available(start())
-    kept = [(r.partition, r.offset) for r in spark.read.parquet(run.output + "/kept").select("partition", "offset").collect()]
+    kept = [(r.partition, r.offset) for r in rides.without_resends(spark.read.parquet(run.output + "/log")).collect()]
     order = messages.sort_values(["timestamp", "partition", "offset"])
     last, expect = {}, set()
     for m in order.itertuples(index=False):
