@@ -17,6 +17,7 @@ distinct word of a batch is encoded once.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -42,6 +43,11 @@ SEGMENT_SCHEMA = (
 )
 
 
+# How byte-level vocabularies write bytes: visible Latin-1 characters as themselves, the others from code point 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE file, each distinct word once."""
 
@@ -50,23 +56,37 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
         self.known: dict[str, bytes] = {}
 
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a space and a word, if that is letters with at most a comma or stop behind.
+
+        The letters and the space before them always are one piece to the vocabulary, so its merges apply at once.
+        """
+        mark = word[-1] if word[-1:] in (".", ",") else ""
+        letters = word[:-1] if mark else word
+        if not letters.isalpha():
+            return None
+        piece = (" " + letters).encode().decode("latin-1").translate(_BYTES)
+        return array("I", [token.id for token in self.model.tokenize(piece)] + self.marks[mark]).tobytes()
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        # One text at a time keeps the library from starting threads of its own.
         found = []
         for k in range(0, len(texts), 4096):
             for x in self.tokenizer.encode_batch_fast(texts[k : k + 4096], add_special_tokens=False):
-                found.append(np.array(x.ids, "<u4").tobytes())
+                found.append(array("I", x.ids).tobytes())
         return found
 
     def _words(self, words: list[str], counts: np.ndarray) -> list[bytes]:
-        coded = [self.known.get(w) for w in words]
-        new = [k for k, x in enumerate(coded) if x is None]
-        for k, x in zip(new, self._encode([words[k] for k in new])):
+        """Ids of each word with a space before it."""
+        coded = [self.known.get(w) or self._word(w) for w in words]
+        rest = [k for k, x in enumerate(coded) if x is None]
+        for k, x in zip(rest, self._encode([" " + words[k] for k in rest])):
             coded[k] = x
-            if counts[k] > 1 and len(self.known) < REMEMBERED_WORDS:
-                self.known[words[k]] = x
+        for k in np.flatnonzero(counts > 1)[: max(0, REMEMBERED_WORDS - len(self.known))].tolist():
+            self.known[words[k]] = coded[k]
         return coded
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
@@ -89,7 +109,7 @@ class WordEncoder:
             # A text's first word has no space before it; it is encoded as it stands.
             starts = words.dictionary.take(words.indices.take(pa.array(first))).to_pylist()
             vocabulary = words.dictionary.to_pylist()
-            coded = self._words([" " + w for w in vocabulary], np.bincount(index, minlength=len(vocabulary)))
+            coded = self._words(vocabulary, np.bincount(index, minlength=len(vocabulary)))
             coded += [*self._encode(starts), np.array([end], "<u4").tobytes()]
             index = index.astype(np.int64)
             index[first] = len(vocabulary) + np.arange(len(first))
@@ -199,7 +219,9 @@ def encode_segment(ids: np.ndarray) -> dict:
     A segment holds fewer than 2**18 distinct ids. The last block is filled up
     with the most frequent one.
     """
-    symbols, at, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    at, counts = (np.cumsum(counts > 0) - 1)[ids], counts[symbols]
     freq = _frequencies(counts)
     blocks = max(1, -(-len(ids) // (LANES * STEPS)))
     steps = max(1, -(-len(ids) // (LANES * blocks)))
