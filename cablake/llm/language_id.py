@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cablake.llm.slices import in_slices
+
 # Bytes of a gram: the longest context and the byte that follows.
 GRAM = 5
 UNDETERMINED = "und"
@@ -128,10 +130,7 @@ def identify(text: Column, trees: dict[str, ContextTree]) -> Column:
     names = sorted(trees)
     shared = SparkSession.active().sparkContext.broadcast([trees[name] for name in names])
 
-    @F.pandas_udf("lang string, score double")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        if not names or not len(texts):
-            return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
+    def measure(texts: pd.Series) -> pd.DataFrame:
         edges, index, words = split_words(pa.array(texts, pa.large_string()))
         grams, starts = word_grams(words)
         distinct, at = np.unique(grams, return_inverse=True)
@@ -142,4 +141,10 @@ def identify(text: Column, trees: dict[str, ContextTree]) -> Column:
         empty = (np.diff(edges) == 1) & (np.array([not w for w in words])[index[edges[:-1]]])
         return pd.DataFrame({"lang": np.where(empty, UNDETERMINED, np.array(names, object)[best]), "score": np.where(empty, 0.0, score)})
 
+    @F.pandas_udf("lang string, score double")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        if not names or not len(texts):
+            return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
+        return in_slices(measure, texts)
+
     return of(text)

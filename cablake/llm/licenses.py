@@ -97,6 +97,7 @@ def find_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0.8)
     ``template``. ``segment`` counts a document's lines and then its paragraphs
     of several lines, so that wrapped notices are found as well. Each segment
     takes the most similar template; between equals, the first licence by name.
+    A paragraph that is little more than one notice is listed beside its line.
     NULL and empty texts have no notices. Rows equal in id and text count once.
     """
     ratio = (2 - similarity) / similarity

@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cablake.llm.slices import in_slices
+
 BUCKETS = 1024
 # Bytes by kind: A capital, a letter (all of other scripts), 0 digit, . sentence mark, # symbol, ? space and control.
 _KINDS = bytes(
@@ -96,7 +98,7 @@ def vote(texts: pd.Series) -> pd.Series:
     """The heuristics' votes on each text as bits of an integer, the first heuristic's lowest."""
     if not len(texts):
         return pd.Series(dtype="int32")
-    values = measures(texts)
+    values = in_slices(measures, texts)
     return sum((values[name] > limit).astype("int32") * (1 << k) for k, (name, limit) in enumerate(HEURISTICS))
 
 
@@ -138,7 +140,7 @@ class Scorer:
         return 1 / (1 + np.exp(np.clip(words.mean(self.weights[_features(words)]) + self.bias, -50, 50)))
 
 
-def _train(shares: np.ndarray, junk: np.ndarray, ridge: float = 1e-3, steps: int = 12) -> Scorer:
+def _train(shares: np.ndarray, junk: np.ndarray, ridge: float = 1e-5, steps: int = 25) -> Scorer:
     """Ridge logistic regression on soft labels by Newton's method."""
     x = np.column_stack((shares, np.ones(len(shares))))
     penalty = np.full(x.shape[1], ridge * len(x))
@@ -194,7 +196,8 @@ def judge(docs: DataFrame, scorer: Scorer, least: float = 0.2, text_col: str = "
     def score(texts: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series(dtype="float64")
-        return pd.Series(np.where(texts.fillna("").str.strip(" \t\n\r\x0b\f") == "", 0.0, scorer.scores(texts)))
+        blank = texts.fillna("").str.strip(" \t\n\r\x0b\f") == ""
+        return pd.Series(np.where(blank, 0.0, in_slices(lambda part: pd.Series(scorer.scores(part)), texts)))
 
     names = [c for c in docs.columns if c not in ("quality", "kept")]
     judged = docs.select(*names, score(F.col(text_col)).alias("quality"))

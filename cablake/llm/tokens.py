@@ -35,6 +35,7 @@ SCALE_BITS = 18
 LANES, STEPS = 64, 512
 LOW = np.uint64(1 << 31)
 SEGMENT_TOKENS = 1 << 21
+SLICE_ROWS = 4096
 REMEMBERED_WORDS = 300_000
 
 SEGMENT_SCHEMA = (
@@ -146,8 +147,8 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end: int = 0, id_c
         ids, tokens, size, segment, start = [], [], 0, 0, 0
         for batch in batches:
             # Slices bound the memory that very long texts take.
-            for k in range(0, batch.num_rows, 16384):
-                rows = batch.slice(k, 16384)
+            for k in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(k, SLICE_ROWS)
                 for doc, coded in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1), end)):
                     ids.append(doc)
                     tokens.append(coded)
