@@ -344,6 +344,35 @@ def stream_hourly_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return hourly_zone_counts(spark, run)
 
 
+def start_vendor_windows(topic: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Count rides per vendor and quarter hour of pickup that arrive within two hours of its end.
+
+    As with the hourly counts, each micro-batch writes its own counts to
+    ``output/windows`` and no state outlives it.
+    """
+    start = hour_start("tpep_pickup_datetime") + F.expr("make_dt_interval(0, 0, minute(tpep_pickup_datetime) div 15 * 15)")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rides = valid_rides(batch).withColumn("window_start", start)
+        rides = rides.where("timestamp <= window_start + INTERVAL 135 MINUTES")
+        counts = rides.groupBy("window_start", "vendor_id").agg(F.count(F.lit(1)).alias("rides"))
+        counts.write.mode("overwrite").parquet(f"{run.output}/windows/batch_id={batch_id}")
+
+    return _start_batches(topic, write, run, available_now)
+
+
+def stream_vendor_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per vendor in quarter hours of pickup time after the whole topic, late rides left out."""
+    run = StreamRun.under(work_area(spark, "stream_vendor_windows"))
+    run_available(start_vendor_windows(ride_topic(spark, tables_dir), run))
+    counts = read_batches(spark, f"{run.output}/windows", "window_start timestamp_ntz, vendor_id string, rides long")
+    return (
+        counts.groupBy("window_start", "vendor_id")
+        .agg(F.sum("rides").alias("rides"))
+        .select("window_start", F.expr("window_start + INTERVAL 15 MINUTES").alias("window_end"), "vendor_id", "rides")
+    )
+
+
 def late_rides(topic: DataFrame) -> DataFrame:
     """Valid rides reaching the topic more than two hours after their pickup hour ends."""
     return _delays(with_hour_deadline(valid_rides(topic)).where(~F.col("on_time")))
