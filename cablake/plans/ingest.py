@@ -7,6 +7,7 @@
 - ``ingest_csv_to_table``: one month of one service replaces a SQL table.
 - ``ingest_clean_append``: one month, minus zero-passenger trips, appended to a SQL table.
 - ``csv_infer_schema`` and ``out_of_month_trips``: per-file profiles of the raw text.
+- ``rejected_file_lines``: every line that cannot be loaded, with what is wrong with it.
 
 SQL tables are catalog tables by default; pass a JDBC URL to write to an
 external database instead.
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cablake.functions.time import parse_timestamp
-from cablake.operators.columns import drop_zero_passengers
+from cablake.operators.columns import drop_zero_passengers, union_all
 from cablake.schemas import GREEN, SERVICES, YELLOW, Service
 from cablake.session import work_area
 from cablake.sinks.files import write_partitions_dynamic
 from cablake.sinks.tables import create_empty_jdbc_table, materialize_table, write_jdbc
 from cablake.sources.raw_lines import (
     ParsedLines,
+    parse_lines,
     parse_service_files,
     require_headers,
     with_file_header,
@@ -345,12 +347,37 @@ def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return infer_file_schemas(file_lines(spark, tables_dir))
 
 
+def bad_lines(lines: DataFrame, service: Service) -> DataFrame:
+    """Lines of one service's files that cannot be loaded: file_path, line_no, line, problem.
+
+    ``problem`` is ``header`` for a line 1 that does not list the service's
+    columns, ``field count``, or the first column whose field has another type.
+    A wrong header does not stop the other lines of its file from being judged.
+    """
+    ours = with_path_parts(lines.where(F.startswith("file_path", F.lit(f"raw/{service.name}/"))))
+    headers = ours.where((F.col("line_no") == 1) & ~F.col("text").eqNullSafe(F.lit(service.header))).select(
+        "file_path", "line_no", F.col("text").alias("line"), F.lit("header").alias("problem")
+    )
+    rejects = with_path_parts(parse_lines(ours, service).rejects)
+    # The reason names the field count or ends in the column's name.
+    problem = F.when(F.startswith("reason", F.lit("expected ")), F.lit("field count")).otherwise(
+        F.substring_index("reason", " ", -1)
+    )
+    return headers.unionByName(rejects.select("file_path", "line_no", F.col("text").alias("line"), problem.alias("problem")))
+
+
+def rejected_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line of the three services that cannot be loaded, with its place and problem."""
+    lines = file_lines(spark, tables_dir)
+    return union_all([bad_lines(lines, service) for service in SERVICES.values()])
+
+
 # ---------------------------------------------------------------------------
 # The same rules in SQL, used to test the DataFrame versions
 # ---------------------------------------------------------------------------
 
 
-def _parse_sql(service: Service, year_months: list[tuple[int, int]] | None = None) -> str:
+def accepted_lines_sql(service: Service, year_months: list[tuple[int, int]] | None = None) -> str:
     cols = []
     checks = []
     for i, (name, dtype) in enumerate(service.columns, start=1):
@@ -388,11 +415,11 @@ FROM d WHERE len(f) = {len(service.columns)} AND {' AND '.join(checks)}
 """
 
 
-RAW_TO_PARQUET_SQL = _parse_sql(YELLOW)
-BACKFILL_MONTHS_SQL = f"SELECT * EXCLUDE (service) FROM ({_parse_sql(YELLOW, [(2020, 1), (2020, 2)])})"
-INGEST_CSV_TO_TABLE_SQL = f"SELECT * EXCLUDE (service, year, month) FROM ({_parse_sql(YELLOW, [(2021, 1)])})"
+RAW_TO_PARQUET_SQL = accepted_lines_sql(YELLOW)
+BACKFILL_MONTHS_SQL = f"SELECT * EXCLUDE (service) FROM ({accepted_lines_sql(YELLOW, [(2020, 1), (2020, 2)])})"
+INGEST_CSV_TO_TABLE_SQL = f"SELECT * EXCLUDE (service, year, month) FROM ({accepted_lines_sql(YELLOW, [(2021, 1)])})"
 INGEST_CLEAN_APPEND_SQL = (
-    f"SELECT * EXCLUDE (service, year, month) FROM ({_parse_sql(YELLOW, [(2021, 1)])}) "
+    f"SELECT * EXCLUDE (service, year, month) FROM ({accepted_lines_sql(YELLOW, [(2021, 1)])}) "
     "WHERE passenger_count IS DISTINCT FROM 0"
 )
 
