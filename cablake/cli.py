@@ -7,6 +7,9 @@ Examples::
     python -m cablake.cli warehouse --tables /data/landed --database trips_wh
     python -m cablake.cli raw-to-parquet --tables /data/landed --lake /data/lake
     python -m cablake.cli backfill --tables /data/landed --lake /data/lake --service green --year 2020 --months 1 2
+    python -m cablake.cli ingest --tables /data/landed --table trips.yellow_trip_data --month 2021-01 --rejects /data/bad
+    python -m cablake.cli publish --tables /data/landed --topic-folder /data/topics/rides --rejects /data/unsent
+    python -m cablake.cli decode --topic-folder /data/topics/rides --work /data/streams/decoded
     python -m cablake.cli vendor-counts --topic-folder /data/topics/rides --work /data/streams/vendors
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -18,13 +21,28 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"cablake-{name}").getOrCreate()
 
 
+def _keep_rejects(rejects: DataFrame, path: str | None) -> None:
+    """Add rejected lines to ``path``, when one is given."""
+    if path:
+        rejects.write.mode("append").parquet(path)
+
+
+def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The ride topic as a stream, from a broker or a folder."""
+    from cablake.streaming.rides import kafka_source, topic_folder_source
+
+    if args.bootstrap_servers:
+        return kafka_source(spark, args.bootstrap_servers, args.topic)
+    return topic_folder_source(spark, args.topic_folder)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run one job and return the exit code."""
     parser = argparse.ArgumentParser(prog="cablake")
@@ -51,6 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True, help="folder with trip_file_lines")
     p.add_argument("--lake", required=True)
     p.add_argument("--files-per-month", type=int, default=None)
+    p.add_argument("--rejects", help="folder for lines that cannot be loaded")
 
     p = sub.add_parser("backfill", help="chosen months of one service to gzip Parquet")
     p.add_argument("--tables", required=True)
@@ -58,6 +77,30 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--service", default="yellow")
     p.add_argument("--year", type=int, default=2020)
     p.add_argument("--months", type=int, nargs="+", default=[1, 2])
+    p.add_argument("--rejects", help="folder for lines that cannot be loaded")
+
+    p = sub.add_parser("ingest", help="one month of raw files to a SQL table")
+    p.add_argument("--tables", required=True, help="folder with trip_file_lines")
+    p.add_argument("--table", required=True, help="target table")
+    p.add_argument("--url", help="JDBC address of an external database; without it the table is in the catalog")
+    p.add_argument("--property", action="append", default=[], help="KEY=VALUE connection properties for --url")
+    p.add_argument("--service", default="yellow")
+    p.add_argument("--month", default="2021-01")
+    p.add_argument("--append", action="store_true", help="append trips that had passengers instead of replacing the table")
+    p.add_argument("--rejects", help="folder for lines that cannot be loaded")
+
+    p = sub.add_parser("publish", help="raw yellow trips to the ride topic")
+    p.add_argument("--tables", required=True, help="folder with trip_file_lines")
+    p.add_argument("--topic-folder")
+    p.add_argument("--bootstrap-servers")
+    p.add_argument("--topic", default="rides")
+    p.add_argument("--rejects", help="folder for lines that cannot be sent")
+
+    p = sub.add_parser("decode", help="what is new on the ride topic to typed rides, bad messages set aside")
+    p.add_argument("--topic-folder")
+    p.add_argument("--bootstrap-servers")
+    p.add_argument("--topic", default="rides")
+    p.add_argument("--work", required=True, help="folder for the rides, the bad messages and the checkpoint")
 
     p = sub.add_parser("vendor-counts", help="running ride count per vendor, printed every 10 s")
     p.add_argument("--topic-folder")
@@ -109,22 +152,39 @@ def main(argv: list[str] | None = None) -> int:
         from cablake.plans.ingest import land_services
         from cablake.sources.tables import file_lines
 
-        land_services(spark, file_lines(spark, args.tables), args.lake, files_per_month=args.files_per_month)
+        land_services(spark, file_lines(spark, args.tables), args.lake, files_per_month=args.files_per_month, rejects_path=args.rejects)
     elif args.command == "backfill":
         from cablake.plans.ingest import backfill
         from cablake.sources.tables import file_lines
 
         result = backfill(spark, file_lines(spark, args.tables), args.lake, args.service, args.year, args.months)
         result.profile.show(truncate=False)
+        _keep_rejects(result.rejects, args.rejects)
+    elif args.command == "ingest":
+        from cablake.plans.ingest import SqlTarget, clean_and_append, load_month_replace
+        from cablake.schemas import SERVICES
+        from cablake.sources.tables import file_lines
+
+        year, month = (int(x) for x in args.month.split("-"))
+        target = SqlTarget(args.table, args.url, dict(o.split("=", 1) for o in args.property))
+        load = clean_and_append if args.append else load_month_replace
+        result = load(file_lines(spark, args.tables), SERVICES[args.service], [(year, month)], target)
+        _keep_rejects(result.rejects, args.rejects)
+    elif args.command == "publish":
+        from cablake.sources.tables import file_lines
+        from cablake.streaming.publish import publish, ride_messages_from_lines
+
+        out = ride_messages_from_lines(file_lines(spark, args.tables))
+        publish(out.messages, args.topic_folder, args.bootstrap_servers, args.topic)
+        _keep_rejects(out.rejects, args.rejects)
+    elif args.command == "decode":
+        from cablake.streaming.rides import StreamRun, run_available, start_decode
+
+        run_available(start_decode(_topic(spark, args), StreamRun.under(args.work)))
     elif args.command == "vendor-counts":
-        from cablake.streaming.rides import kafka_source, start_vendor_snapshots, topic_folder_source
+        from cablake.streaming.rides import start_vendor_snapshots
 
-        topic = (
-            kafka_source(spark, args.bootstrap_servers, args.topic)
-            if args.bootstrap_servers
-            else topic_folder_source(spark, args.topic_folder)
-        )
-        start_vendor_snapshots(topic, args.work).awaitTermination()
+        start_vendor_snapshots(_topic(spark, args), args.work).awaitTermination()
     return 0
 
 

@@ -55,7 +55,8 @@ def pagerank(
     """(node, rank) for ``nodes`` (column ``node``) and ``edges`` (``src``, ``dst``, ``w``).
 
     Iterates until the summed absolute change of the normalized ranks over
-    one step is below ``tol``. Ranks sum to 1.
+    one step is below ``tol``. Ranks sum to 1. Ranks that have not settled after
+    ``max_iter`` steps are an error.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -82,5 +83,7 @@ def pagerank(
         )
         if 2 * change / total < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {done} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -66,9 +66,11 @@ def write_clustered_trips(df: DataFrame, name: str, column: str = "PULocationID"
     """Catalog table hash-bucketed and sorted by ``column``.
 
     Grouping or joining the table on ``column`` then reads each bucket in one
-    task and needs no shuffle.
+    task and needs no shuffle. Rows are first brought together by ``column``, so
+    the number of files follows its values and not the number of input tasks;
+    the ``rebalance`` hint splits a busy value over several tasks.
     """
-    return materialize_table(df, name, bucket_by=(buckets, [column]), sort_by=[column])
+    return materialize_table(df.hint("rebalance", column), name, bucket_by=(buckets, [column]), sort_by=[column])
 
 
 def clustered_trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:

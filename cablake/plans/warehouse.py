@@ -14,6 +14,7 @@ each trip a key, typed columns and a payment description.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from cablake.session import work_area
 from cablake.sinks.tables import materialize_table, publish_view
 from cablake.sources.tables import trips, zones
 
+log = logging.getLogger(__name__)
+
 STAGING_COLUMNS = [
     "tripid",
     "vendorid",
@@ -447,6 +450,8 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         zones(spark, tables_dir),
         fresh_database(spark, "warehouse_build"),
     )
+    if result.failed:
+        log.error("error-level data checks failed; see %s.staging_check_results", result.database)
     return result.fact
 
 

@@ -36,3 +36,26 @@ def test_warehouse_command_exit_code(spark, tiny_dir, tmp_path):
     assert spark.table("cli_wh_bad.fact_trips").count() > 0
     spark.sql("DROP DATABASE cli_wh_ok CASCADE")
     spark.sql("DROP DATABASE cli_wh_bad CASCADE")
+
+
+def test_ingest_command(spark, tiny_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE cli_ingest LOCATION '{tmp_path}/db'")
+    command = ["ingest", "--tables", tiny_dir, "--table", "cli_ingest.trips", "--rejects", str(tmp_path / "bad")]
+    assert cli.main(command) == 0
+    first = spark.table("cli_ingest.trips")
+    n, empty = first.count(), first.where("passenger_count = 0").count()
+    assert n > 0 and spark.read.parquet(str(tmp_path / "bad")).columns == ["file_path", "line_no", "line", "reason"]
+    assert cli.main([*command, "--append"]) == 0
+    assert spark.table("cli_ingest.trips").count() == 2 * n - empty
+    spark.sql("DROP DATABASE cli_ingest CASCADE")
+
+
+def test_publish_and_decode_commands(spark, tiny_dir, tmp_path):
+    topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    assert cli.main(["publish", "--tables", tiny_dir, "--topic-folder", topic, "--rejects", str(tmp_path / "unsent")]) == 0
+    sent = spark.read.parquet(topic).count()
+    assert sent > 0 and spark.read.parquet(str(tmp_path / "unsent")).count() > 0
+    for _ in range(2):  # a second run finds nothing new
+        assert cli.main(["decode", "--topic-folder", topic, "--work", work]) == 0
+    assert len(glob.glob(work + "/**/valid", recursive=True)) == 1
+    assert spark.read.parquet(glob.glob(work + "/**/valid", recursive=True)[0]).count() == sent

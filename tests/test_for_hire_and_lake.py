@@ -100,3 +100,14 @@ def test_for_hire_landing_sized_adaptively(spark, small_dir, tmp_path):
     typed = spark.read.parquet(f"{small_dir}/fhv_trips.parquet")
     out = fh.run_for_hire_trips(spark, typed, str(tmp_path / "fhv"), files=None)
     assert out.count() == typed.count()
+
+
+def test_clustered_table_files_do_not_grow_with_input_tasks(spark, tiny_dir, tmp_path):
+    from cablake.plans.lake import write_clustered_trips
+
+    rides = spark.read.parquet(f"{tiny_dir}/yellow_trips.parquet")
+    spark.sql(f"CREATE DATABASE bucket_files LOCATION '{tmp_path}/db'")
+    write_clustered_trips(rides.repartition(40), "bucket_files.trips")
+    table = spark.table("bucket_files.trips")
+    assert table.count() == rides.count() and len(table.inputFiles()) <= 32 * 2
+    spark.sql("DROP DATABASE bucket_files CASCADE")
