@@ -97,13 +97,13 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def fit(docs: DataFrame, fit_docs: int = 1000, text_col: str = "text", lang_col: str = "lang") -> dict[str, ContextTree]:
     """Context trees by language, from about ``fit_docs`` documents of each, picked by hash.
 
-    Rows without a language are not used. The grams of the picked documents are
+    Copies of a picked text count once. Rows without a language are not used. The grams of the picked documents are
     counted by Spark; their sums, bounded by the sample, reach the driver.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     share = rows.groupBy("lang").agg((F.lit(fit_docs) / F.count("*")).alias("share"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    picked = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+    picked = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text").distinct()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -156,8 +156,9 @@ def fit(docs: DataFrame, fit_docs: int = 4000, text_col: str = "text") -> Scorer
     """Train a scorer for the corpus ``docs``.
 
     Votes are counted over all documents. The scorer is trained on about
-    ``fit_docs`` of them, picked by hash; only their word shapes reach the
-    driver. Blank texts are left out; without any text, everything scores 0.5.
+    ``fit_docs`` of them, picked by hash, in which copies count once; only their
+    word shapes reach the driver. Blank texts are left out; without any text,
+    everything scores 0.5.
     """
     texts = docs.select(F.col(text_col).alias("text")).where(r"text RLIKE '[^\\x09-\\x0D ]'")
 
@@ -178,8 +179,9 @@ def fit(docs: DataFrame, fit_docs: int = 4000, text_col: str = "text") -> Scorer
                 parts = [np.bincount(x, minlength=BUCKETS) for x in np.split(_features(words), words.edges[1:-1])]
                 yield pd.DataFrame({"votes": vote(frame.text), "shares": [(p / p.sum()).astype("<f4").tobytes() for p in parts]})
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    sample = texts.where(draw < fit_docs / int(counted.n.sum())).mapInPandas(shapes, "votes int, shares binary").toPandas()
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+    picked = texts.where(draw < fit_docs / int(counted.n.sum())).distinct()
+    sample = picked.mapInPandas(shapes, "votes int, shares binary").toPandas()
     if sample.empty:
         return Scorer(np.zeros(BUCKETS), 0.0)
     shares = np.frombuffer(b"".join(sample.shares), "<f4").reshape(len(sample), -1)

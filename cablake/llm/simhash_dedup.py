@@ -104,13 +104,18 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``text``) without all but one document of each group of near copies."""
-    groups = near_duplicates(docs, shingle_words)
-    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
-    # Rows without an id are told apart by their texts.
-    copy = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    left = docs.join(gone, "doc_id", "left_anti").withColumn("__copy", copy)
-    return left.dropDuplicates(["doc_id", "__copy"]).select(docs.columns)
+    """``docs`` (with ``doc_id`` and ``text``) without all but one document of each group of near copies.
+
+    The smallest id stays, a NULL id only where the group has no other. Rows
+    that share an id are told apart by their texts.
+    """
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    named = docs.withColumn("__name", name).withColumn("__text", F.xxhash64("text"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__name", "__text")
+    groups = near_duplicates(named.select(row.alias("row"), "text"), shingle_words, id_col="row")
+    gone = groups.where(~F.col("kept")).select("row.__name", "row.__text")
+    left = named.join(gone, ["__name", "__text"], "left_anti")
+    return left.dropDuplicates(["__name", "__text"]).select(docs.columns)
 
 
 def _links(prints: DataFrame, work: Workspace) -> DataFrame:

@@ -79,6 +79,15 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash_dedup.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = ("\n".join(f"{x}{k} {x}" for k in range(40)) for x in "abcd")
+    rows = [(1, a), (5, a), (5, b), (5, b), (None, b), (None, c), (None, c), (None, d), (None, None)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(1, a), (5, b), (None, c), (None, d), (None, None)]
+    )
+
+
 def test_busy_keys_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(simhash_dedup, "GROUP_ROWS", 2)
     prints = [0b1 << k for k in range(20)] + [(0b1 << k) | (0b111 << 40) for k in range(20)]

@@ -158,6 +158,14 @@ def test_quality_keeps_clean_and_drops_junk(spark):
     assert quality.judge(frame.limit(0), quality.fit(frame.limit(0))).count() == 0
 
 
+def test_copies_count_once_in_training(spark):
+    texts = ["one short text", "two more words here", "yet another text"]
+    once = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    often = once.unionByName(spark.createDataFrame([("en", texts[0])] * 500, once.schema))
+    grams = [language_id.fit(frame, fit_docs=1000)["en"].grams[4] for frame in (once, often)]
+    assert all(np.array_equal(x, y) for x, y in zip(*grams))
+
+
 def test_license_notices(spark):
     notice = dict(licenses.TEMPLATES)["ISC"]
     wrapped = notice.replace(" and this ", "\nand this ").replace("any purpose", "any\npurpose")
