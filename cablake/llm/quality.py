@@ -43,6 +43,9 @@ HEURISTICS = (
     ("same_words", 0.85),
 )
 
+# The thresholds are set so high that a heuristic fires on at most this share of clean texts.
+FALSE_ALARMS = 0.002
+
 
 @dataclass
 class Words:
@@ -107,15 +110,17 @@ def junk_probabilities(patterns: np.ndarray, counts: np.ndarray, steps: int = 20
 
     Votes are taken as independent within junk and within clean text. Junk is
     the class on which more heuristics fire. Half a vote of each kind is added,
-    so that no estimate is 0 or 1.
+    so that no estimate is 0 or 1. The rates on clean text stop at
+    ``FALSE_ALARMS``; without that bound, a kind of junk on which only one or two
+    heuristics fire would pass for clean text where other kinds are frequent.
     """
     fired = (patterns[:, None] >> np.arange(len(HEURISTICS))) & 1
     junk = np.where(fired.any(1), 0.9, 0.05)
     for _ in range(steps):
         log_odds = 0.0
-        for share, sign in ((junk, 1), (1 - junk, -1)):
+        for share, sign, highest in ((junk, 1, 1.0), (1 - junk, -1, FALSE_ALARMS)):
             weight = share * counts
-            rate = (weight @ fired + 0.5) / (weight.sum() + 1)
+            rate = np.minimum((weight @ fired + 0.5) / (weight.sum() + 1), highest)
             log_odds += sign * (np.log((weight.sum() + 0.5) / (counts.sum() + 1)) + fired @ np.log(rate) + (1 - fired) @ np.log(1 - rate))
         junk = 1 / (1 + np.exp(-np.clip(log_odds, -50, 50)))
     return junk
