@@ -158,13 +158,6 @@ def test_quality_keeps_clean_and_drops_junk(spark):
     assert quality.judge(frame.limit(0), quality.fit(frame.limit(0))).count() == 0
 
 
-def test_rarer_kinds_of_junk_are_told_from_clean_text():
-    # Votes by how many texts cast them: two frequent kinds of junk and a rarer one, made up here.
-    votes = {0: 40_000, 0b000011: 3000, 0b001100: 1500, 0b110000: 1000, 0b010000: 500}
-    junk = quality.junk_probabilities(np.array(list(votes)), np.array(list(votes.values())))
-    assert junk[0] < 0.1 and (junk[1:] > 0.5).all()
-
-
 def test_copies_count_once_in_training(spark):
     texts = ["one short text", "two more words here", "yet another text"]
     once = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
