@@ -1,13 +1,15 @@
 """Main text of web pages by tag-path ratios.
 
 A page's text is split into blocks, each with the path of block-level tags that
-leads to it. For each path, the mean text length and the mean count of
-punctuation marks of its blocks are taken, smoothed over neighbouring blocks
-and fused into one score: article paragraphs are long and punctuated, menus and
-labels are not. Paths that score above a share of the page's best are content,
-and so is what stands beside them in the same container, such as headings and
-short paragraphs. Elements that by name, role or class are menus, headers,
-footers, sidebars, notices, adverts, forms or comments are never content.
+leads to it. For each path, the mean length of the text outside links and the
+mean count of punctuation marks of its blocks are taken, smoothed over
+neighbouring blocks and fused into one score: article paragraphs are long and
+punctuated, menus and labels are not. An article or main element on a path
+raises its score. Paths that score above a share of the page's best are content,
+and so is what stands beside them in the same container, such as headings, short
+paragraphs and lists, but not lists of links. Elements that by name, role or
+class are menus, headers, footers, sidebars, notices, adverts, forms or comments
+are never content.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+_HREF = re.compile(r"\shref\s*=", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 
@@ -51,7 +55,19 @@ BOILERPLATE_NAMES = frozenset(
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTAINERS = frozenset(("article", "main"))
+HEADINGS = {f"h{level}": level for level in range(1, 7)}
 SHARE_OF_BEST = 0.5
+# How much an article or main element raises the score of the paths through it.
+RAISED = 1.5
+
+
+class Block(NamedTuple):
+    """A run of text between block-level tags."""
+
+    path: tuple[str, ...]
+    elements: tuple[int, ...]  # the number of each element on the path, in page order
+    text: str
+    linked: int  # characters inside links
 
 
 def _is_boilerplate(tag: str, attributes: str) -> bool:
@@ -67,42 +83,50 @@ def _is_boilerplate(tag: str, attributes: str) -> bool:
     return False
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block outside boilerplate, in page order."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []
+def text_blocks(html: str) -> list[Block]:
+    """The blocks of text outside boilerplate, in page order."""
+    blocks: list[Block] = []
+    stack: list[tuple[str, bool, int]] = []
     pieces: list[str] = []
+    links: list[str] = []
+    in_link = False
 
     def finish() -> None:
-        text = " ".join(unescape("".join(pieces)).split())
+        text, linked = (" ".join(unescape("".join(x)).split()) for x in (pieces, links))
         pieces.clear()
+        links.clear()
         if text and not (stack and stack[-1][1]):
-            blocks.append((tuple(tag for tag, _ in stack), text))
+            blocks.append(Block(tuple(x[0] for x in stack), tuple(x[2] for x in stack), text, len(linked)))
 
     at = 0
-    for m in _MARKUP.finditer(html):
+    for n, m in enumerate(_MARKUP.finditer(html)):
         pieces.append(html[at : m.start()])
+        if in_link:
+            links.append(pieces[-1])
         at = m.end()
         tag = (m["tag"] or "").lower()
         if tag == "br":
             pieces.append(" ")
         # Inside boilerplate every element counts, so that its end is found.
         inline = tag in INLINE and not (stack and stack[-1][1]) and not _is_boilerplate(tag, m["attributes"])
-        if not tag or tag == "br" or inline:
-            continue
-        finish()
-        if m["close"]:
-            if any(name == tag for name, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
-        elif tag not in VOID and not m["attributes"].endswith("/"):
-            if stack and stack[-1][0] == "p":
-                stack.pop()
-            if tag in ALIKE and stack and stack[-1][0] in ALIKE[tag]:
-                while stack and stack[-1][0] in ALIKE[tag]:
+        if tag and tag != "br" and not inline:
+            finish()
+            if m["close"]:
+                if any(x[0] == tag for x in stack):
+                    while stack.pop()[0] != tag:
+                        pass
+            elif tag not in VOID and not m["attributes"].endswith("/"):
+                if stack and stack[-1][0] == "p":
                     stack.pop()
-            stack.append((tag, bool(stack and stack[-1][1]) or _is_boilerplate(tag, m["attributes"])))
+                if tag in ALIKE and stack and stack[-1][0] in ALIKE[tag]:
+                    while stack and stack[-1][0] in ALIKE[tag]:
+                        stack.pop()
+                stack.append((tag, bool(stack and stack[-1][1]) or _is_boilerplate(tag, m["attributes"]), n))
+        if tag == "a":
+            in_link = not m["close"] and bool(_HREF.search(m["attributes"]))
     pieces.append(html[at:])
+    if in_link:
+        links.append(pieces[-1])
     finish()
     return blocks
 
@@ -110,29 +134,71 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
 def main_text(html: str | None) -> str:
     """The page's article; empty for NULL, for blank pages and for pages of boilerplate only."""
     blocks = text_blocks(html or "")
-    inside = [b for b in blocks if not CONTAINERS.isdisjoint(b[0])]
-    blocks = inside or blocks
     if not blocks:
         return ""
-    paths = {path: k for k, path in enumerate(dict.fromkeys(path for path, _ in blocks))}
-    of = np.array([paths[path] for path, _ in blocks])
+    total = np.array([len(b.text) for b in blocks])
+    unlinked = total - [b.linked for b in blocks]
+    if not (2 * unlinked >= total).any():  # a page of links, judged by their texts
+        unlinked = total
+    paths = {path: k for k, path in enumerate(dict.fromkeys(b.path for b in blocks))}
+    of = np.array([paths[b.path] for b in blocks])
     nodes = np.bincount(of)
-    length = np.bincount(of, [len(text) for _, text in blocks]) / nodes
-    marks = np.bincount(of, [len(_PUNCTUATION.findall(text)) for _, text in blocks]) / nodes
+    length = np.bincount(of, unlinked) / nodes
+    marks = np.bincount(of, [len(_PUNCTUATION.findall(b.text)) for b in blocks]) / nodes
     fused = (np.sqrt(length) * (1 + np.sqrt(marks)))[of]
     smooth = np.convolve(np.pad(fused, 1, "edge"), (0.25, 0.5, 0.25), "valid")
-    score = np.bincount(of, smooth) / nodes
-    best = score >= SHARE_OF_BEST * score.max()
-    containers = {_container(path) for path, k in paths.items() if best[k]}
-    return " ".join(text for path, text in blocks if any(path[: len(c)] == c for c in containers))
-
-
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The outermost article or main element on a path, else the parent of its last element."""
-    for k, tag in enumerate(path):
-        if tag in CONTAINERS:
-            return path[: k + 1]
-    return path[:-1]
+    raised = np.array([1 if CONTAINERS.isdisjoint(path) else RAISED for path in paths])
+    text = 2 * unlinked >= total
+    score = np.bincount(of, smooth) / nodes * raised * (np.bincount(of, text) > 0)
+    good = (score >= SHARE_OF_BEST * score.max())[of]
+    return " ".join(b.text for b, kept in zip(blocks, _with_surroundings(blocks, good, text, unlinked)) if kept)
+
+
+def _with_surroundings(blocks: list[Block], good: np.ndarray, text: np.ndarray, unlinked: np.ndarray) -> list[bool]:
+    """Which blocks are content: ``good`` ones that are ``text``, not links, and what belongs to them."""
+    best = [b for b, is_best in zip(blocks, good & text) if is_best]
+    containers = {_container(b) for b in best}
+    above = {element for b in best for element in b.elements[:-1]}
+    # Text outside links less text inside, by the element around a block: below zero for lists of links.
+    balance: dict[int, int] = {}
+    around = [b.elements[-2] if len(b.elements) > 1 else -1 for b in blocks]
+    for b, element, n in zip(blocks, around, unlinked.tolist()):
+        balance[element] = balance.get(element, 0) + 2 * n - len(b.text)
+
+    kept = [False] * len(blocks)
+    # By level of heading, whether text and whether links follow before the next heading of that level or above.
+    text_follows, links_follow = [False] * 7, [False] * 7
+    for k in reversed(range(len(blocks))):
+        b = blocks[k]
+        nearest = _nearest_container(b)
+        inside = nearest in containers if nearest is not None else -1 in containers or not containers.isdisjoint(b.elements)
+        level = HEADINGS.get(b.path[-1]) if b.path else None
+        if level:
+            kept[k] = text_follows[level] or not links_follow[level] if inside else text_follows[level] and around[k] in above
+            text_follows[level:] = links_follow[level:] = [False] * (7 - level)
+        elif inside:
+            kept[k] = bool(text[k] and good[k] or (text[k] or good[k]) and balance[around[k]] >= 0)
+            follows = text_follows if kept[k] else links_follow
+            follows[:] = [True] * 7
+    return kept
+
+
+def _nearest_container(block: Block) -> int | None:
+    """The innermost article or main element around a block."""
+    return next((e for tag, e in zip(reversed(block.path), reversed(block.elements)) if tag in CONTAINERS), None)
+
+
+def _container(block: Block) -> int:
+    """The innermost article or main element around a block, else the element around its own; -1 is the page.
+
+    Text that stands in a part of the body without paragraphs has that part as its container.
+    """
+    nearest = _nearest_container(block)
+    if nearest is not None:
+        return nearest
+    if len(block.path) > 1 and block.path[-1] in ("div", "section") and block.path[-2] == "body":
+        return block.elements[-1]
+    return block.elements[-2] if len(block.path) > 1 else -1
 
 
 def extract_text(html: Column) -> Column:

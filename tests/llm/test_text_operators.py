@@ -122,6 +122,25 @@ def test_main_text():
     assert [html_content.main_text(x) for x in (None, "", "<nav>a</nav>", "<p", "plain")] == ["", "", "", "<p", "plain"]
 
 
+STORY = ["The river rose in the night, and by dawn the lower town stood under water; nobody had slept.", "Boats went from door to door, while the bells rang. Help came late, but it came."]
+
+
+def test_main_text_outside_of_article_cards():
+    cards = "".join(f"<article><h3>Card {k}</h3><p>Short teaser {k}.</p></article>" for k in range(5))
+    paragraphs = "".join(f"<p>{x}</p>" for x in STORY)
+    for story in (f"<div><h1>Flood</h1>{paragraphs}</div>", f"<h1>Flood</h1><div>{'<br>'.join(STORY)}</div>"):
+        for page in (f"<body>{story}<div>{cards}</div></body>", f"<body><main>{cards}{story}</main></body>"):
+            assert html_content.main_text(page) == " ".join(["Flood", *STORY])
+
+
+def test_main_text_leaves_link_lists_out_of_the_article():
+    links = "<h2>More</h2><ul>" + "".join(f'<li><a href="/{k}">Another story, number {k}</a></li>' for k in range(6)) + "</ul>"
+    page = f"""<article><h1><a href="/flood">Flood</a></h1><p>{STORY[0]}</p>{links}<h2>To bring</h2><ul><li>Boots</li>
+    <li>A <a href="/lamp">lamp</a> with oil</li></ul><p>{STORY[1]}</p></article>"""
+    assert html_content.main_text(page) == f"Flood {STORY[0]} To bring Boots A lamp with oil {STORY[1]}"
+    assert html_content.main_text('<ul><li><a href="/1">One</a><li><a href="/2">Two</a></ul>') == "One Two"
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["ble", "str", "ing", "ou"], "zz": ["é", "ça", "où", "le"]}
