@@ -7,9 +7,10 @@ neighbouring blocks and fused into one score: article paragraphs are long and
 punctuated, menus and labels are not. An article or main element on a path
 raises its score. Paths that score above a share of the page's best are content,
 and so is what stands beside them in the same container, such as headings, short
-paragraphs and lists, but not lists of links. Elements that by name, role or
-class are menus, headers, footers, sidebars, notices, adverts, forms or comments
-are never content.
+paragraphs and lists, but not lists of links. Elements that by tag, role, class or
+id are menus, headers, footers, sidebars, notices, adverts, forms or comments are
+not content. A class, an id or a form that holds most of the page's text says
+nothing about it and is passed over: layouts name wrappers after their parts.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ _MARKUP = re.compile(
     r"|</?[a-z][^>]*>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
-_HREF = re.compile(r"\shref\s*=", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _NAME = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 
@@ -46,14 +46,22 @@ INLINE = frozenset(
 )
 # Elements that a start tag of the same kind ends.
 ALIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-BOILERPLATE = frozenset("aside button datalist dialog fieldset footer form head header menu nav object select".split())
-# Words in class names, ids and roles of elements that are not part of an article.
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies dialog discussion disqus footer gdpr header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo promotion recommended related reply replies respond search"
-    " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+BOILERPLATE = frozenset("aside button datalist dialog fieldset footer head header menu nav object select".split())
+# Words in class names, ids and roles of elements that are not part of an article: parts of a layout,
+LAYOUT_NAMES = frozenset(
+    "banner breadcrumb breadcrumbs complementary contentinfo footer header masthead menu nav navbar navigation"
+    " pagination search sidebar toolbar widget".split()
 )
+# and text beside the page's own, which may well be longer than it.
+FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising alert comment comments consent cookie cookies dialog discussion"
+    " disqus gdpr modal newsletter notice popup promo promotion recommended related reply replies respond share sharing"
+    " social sponsor sponsored subscribe".split()
+)
+# "has-sidebar" names what an element has, not what it is.
+HAVING = frozenset(("has", "no", "with", "without"))
+# Characters of a short paragraph.
+PARAGRAPH = 100
 CONTAINERS = frozenset(("article", "main"))
 HEADINGS = {f"h{level}": level for level in range(1, 7)}
 SHARE_OF_BEST = 0.5
@@ -68,25 +76,66 @@ class Block(NamedTuple):
     elements: tuple[int, ...]  # the number of each element on the path, in page order
     text: str
     linked: int  # characters inside links
+    signs: frozenset[str]  # names that speak for boilerplate, of all elements on the path
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(text))}
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
+def _signs(tag: str, text: str, number: int) -> frozenset[str] | None:
+    """Names by which an element seems to be boilerplate; None if it surely is.
+
+    A name is a class, id or role up to the telling word, so that "page-sidebar-wrap" and "sidebar" differ.
+    """
     if tag in BOILERPLATE:
-        return True
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if name.lower() in ("hidden", "aria-hidden"):
-            if value != "false":
-                return True
-        elif not BOILERPLATE_NAMES.isdisjoint(_NAME.findall(value)):
-            return True
-    return False
+        return None
+    found = {f"form {number}"} if tag == "form" else set()
+    if text and tag not in ("html", "body"):
+        attributes = _attributes(text)
+        if any(attributes.get(name, "false").lower() != "false" for name in ("hidden", "aria-hidden")):
+            return None
+        names = () if tag in CONTAINERS else " ".join(attributes.get(x, "") for x in ("class", "id", "role")).lower().split()
+        for name in names:
+            before = ""
+            for word in _NAME.finditer(name):
+                if word[0] in LAYOUT_NAMES or word[0] in FOREIGN_NAMES:
+                    if before not in HAVING:
+                        found.add(name[: word.end()])
+                before = word[0]
+    return frozenset(found)
+
+
+def _is_foreign(sign: str) -> bool:
+    return _NAME.findall(sign)[-1] in FOREIGN_NAMES
+
+
+def _without_boilerplate(blocks: list[Block]) -> list[Block]:
+    """Blocks that no sign speaks against, but for signs that hold most of the page's text."""
+    if not any(b.signs for b in blocks):
+        return blocks
+
+    def size(b: Block) -> int:
+        return 0 if b.path and b.path[-1] in HEADINGS else len(b.text) - b.linked
+
+    own = [b for b in blocks if not any(map(_is_foreign, b.signs))]
+    total = sum(map(size, own))
+    # Foreign names are doubted only if nothing but headings and links is left without them.
+    least = 1 if total else PARAGRAPH
+    if not total:
+        own, total = blocks, sum(map(size, blocks))
+    held: dict[str, int] = {}
+    for b in own:
+        for sign in b.signs:
+            held[sign] = held.get(sign, 0) + size(b)
+    passed = {sign for sign, n in held.items() if 2 * n > total and n >= (least if n == total else PARAGRAPH)}
+    return [b for b in blocks if b.signs <= passed]
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The blocks of text outside boilerplate, in page order."""
+    """The blocks of text outside sure boilerplate, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []
+    stack: list[tuple[str, int, frozenset[str] | None]] = []
     pieces: list[str] = []
     links: list[str] = []
     in_link = False
@@ -95,8 +144,9 @@ def text_blocks(html: str) -> list[Block]:
         text, linked = (" ".join(unescape("".join(x)).split()) for x in (pieces, links))
         pieces.clear()
         links.clear()
-        if text and not (stack and stack[-1][1]):
-            blocks.append(Block(tuple(x[0] for x in stack), tuple(x[2] for x in stack), text, len(linked)))
+        signs = stack[-1][2] if stack else frozenset()
+        if text and signs is not None:
+            blocks.append(Block(tuple(x[0] for x in stack), tuple(x[1] for x in stack), text, len(linked), signs))
 
     at = 0
     for n, m in enumerate(_MARKUP.finditer(html)):
@@ -107,8 +157,9 @@ def text_blocks(html: str) -> list[Block]:
         tag = (m["tag"] or "").lower()
         if tag == "br":
             pieces.append(" ")
-        # Inside boilerplate every element counts, so that its end is found.
-        inline = tag in INLINE and not (stack and stack[-1][1]) and not _is_boilerplate(tag, m["attributes"])
+        signs = _signs(tag, m["attributes"], n) if tag and not m["close"] else frozenset()
+        # Inside an inline element that counts, others of its kind count too, so that its end is found.
+        inline = tag in INLINE and signs == frozenset() and all(x[0] != tag for x in stack)
         if tag and tag != "br" and not inline:
             finish()
             if m["close"]:
@@ -121,9 +172,10 @@ def text_blocks(html: str) -> list[Block]:
                 if tag in ALIKE and stack and stack[-1][0] in ALIKE[tag]:
                     while stack and stack[-1][0] in ALIKE[tag]:
                         stack.pop()
-                stack.append((tag, bool(stack and stack[-1][1]) or _is_boilerplate(tag, m["attributes"]), n))
+                around = stack[-1][2] if stack else frozenset()
+                stack.append((tag, n, None if signs is None or around is None else around | signs))
         if tag == "a":
-            in_link = not m["close"] and bool(_HREF.search(m["attributes"]))
+            in_link = not m["close"] and "href" in _attributes(m["attributes"])
     pieces.append(html[at:])
     if in_link:
         links.append(pieces[-1])
@@ -133,7 +185,7 @@ def text_blocks(html: str) -> list[Block]:
 
 def main_text(html: str | None) -> str:
     """The page's article; empty for NULL, for blank pages and for pages of boilerplate only."""
-    blocks = text_blocks(html or "")
+    blocks = _without_boilerplate(text_blocks(html or ""))
     if not blocks:
         return ""
     total = np.array([len(b.text) for b in blocks])

@@ -141,6 +141,24 @@ def test_main_text_leaves_link_lists_out_of_the_article():
     assert html_content.main_text('<ul><li><a href="/1">One</a><li><a href="/2">Two</a></ul>') == "One Two"
 
 
+def test_names_that_do_not_make_text_boilerplate():
+    paragraphs = [f"<p>{x}</p>" for x in STORY]
+    story, comments = "".join(paragraphs), f'<div class="comments">{"<p>I was there too, and saw it all.</p>" * 20}</div>'
+    for page in (
+        f'<div style="overflow:hidden" data-x="class=ad">{story}</div>',
+        f'<body class="has-sidebar">{story}<div class="sidebar"><p>Weather: rain, then sun.</p></div></body>',
+        f'<div class="page has-sidebar">{story}</div>{comments}',
+        f'<div class="content-sidebar-wrap">{story}<div class="sidebar"><p>Weather: rain, then sun.</p></div></div>',
+        "".join(f'<div class="elementor-widget elementor-widget-text">{x}</div>' for x in paragraphs) + comments,
+        f'<form action="/"><div>{story}</div></form>',
+        f'<main id="search">{story}</main>',
+        f'<div>{story}</div>{comments}',
+    ):
+        assert html_content.main_text(page) == " ".join(STORY), page
+    assert html_content.main_text('<p>By the <a href="/hidden-lake">old lake</a>, at noon.</p>') == "By the old lake, at noon."
+    assert html_content.main_text('<p hidden>Not shown.</p><div class="cookie">We use cookies.</div>') == ""
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["ble", "str", "ing", "ou"], "zz": ["é", "ça", "où", "le"]}
