@@ -1,17 +1,25 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
-Lines and paragraphs of a document are normalised and compared with the texts
-of known notices. Two sets of bigrams can only reach a coefficient ``t`` if
-neither is more than ``(2 - t) / t`` times as large as the other, so a segment
-is compared only with templates of a fitting size, and most are never taken apart.
+Stretches of a document's words are compared with the texts of known notices, so
+line breaks, comment marks and the sentence around a notice do not matter. Two
+sets of bigrams can only reach a coefficient ``t`` if neither is more than
+``(2 - t) / t`` times as large as the other, and if they share more than
+``t / (2 - t)`` of the template. So some of each template's bigrams, the longest
+ones, are its anchors: no stretch without an anchor can be similar enough, and most
+documents hold none and are never taken apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import re
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-from cablake.operators.joins import checked_broadcast
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Notices as licensors ask for them to be stated, by SPDX identifier; long licences by their operative paragraphs.
 TEMPLATES = (
@@ -69,59 +77,144 @@ def template_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(TEMPLATES), "license string, template string")
 
 
-_WORD = r"[\p{L}\p{N}]+"
-
-
-def bigrams(text: Column) -> Column:
-    """Word bigrams of a text in order; words are lower-cased runs of letters and digits."""
-
-    def of(words: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.size(words) - 1), lambda k: F.concat_ws(" ", F.get(words, k - 1), F.get(words, k))
-        )
-
-    # The array of one element binds the words, so that they are found once.
-    words = F.array(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
-    return F.flatten(F.transform(F.filter(words, lambda x: F.size(x) > 1), of))
-
-
-def _numbered(pairs: str) -> Column:
-    """Bigrams with how often each came before, so that set operations count repeats."""
-    return F.expr(f"transform({pairs}, (x, k) -> concat_ws(' ', x, size(filter(slice({pairs}, 1, k), y -> y = x))))")
+_WORD = re.compile(r"[^\W_]+")
+_LINE_BREAK = re.compile(r"\r\n|[\n\x0b\x0c\r\x85\u2028\u2029]")
+_CLOSING = re.compile(r"[^\w\s]*")
+
+
+class Notice(NamedTuple):
+    """A stretch of a text that states a licence."""
+
+    line: int
+    license: str
+    similarity: float
+    text: str
+
+
+class _Template(NamedTuple):
+    license: str
+    bigrams: Counter[tuple[str, str]]
+    size: int
+    longest: int  # bigrams of the longest stretch that can be similar enough
+    least: float  # bigrams that such a stretch shares at least
+
+
+class _Stretch(NamedTuple):
+    """Sorts better stretches first: by shared bigrams less those that only one side has."""
+
+    unlike: int
+    distance: float
+    license: str
+    start: int
+    end: int
+
+
+class NoticeFinder:
+    """Finds the notices of ``templates``, pairs of licence and text, at a Dice coefficient of ``similarity`` or more."""
+
+    def __init__(self, templates: Iterable[tuple[str, str]], similarity: float) -> None:
+        self.similarity = similarity
+        self.anchors: dict[tuple[str, str], list[_Template]] = {}
+        for license, text in templates:
+            words = _WORD.findall((text or "").lower())
+            bigrams = Counter(zip(words, words[1:]))
+            size = bigrams.total()
+            least = similarity * size / (2 - similarity)
+            template = _Template(license, bigrams, size, int(size * (2 - similarity) / similarity + 1e-9), least - 1e-9)
+            missed = 0
+            for pair in sorted(bigrams, key=lambda x: (-len(x[0]) - len(x[1]), x)):
+                if missed > size - template.least:
+                    break
+                missed += bigrams[pair]
+                self.anchors.setdefault(pair, []).append(template)
+        self.telling = {max(pair, key=len) for pair in self.anchors}
+
+    def find(self, text: str) -> list[Notice]:
+        """The notices of a text in order; of stretches that overlap, the best."""
+        plain = _WORD.findall(text.lower())
+        if self.telling.isdisjoint(plain) or self.anchors.keys().isdisjoint(zip(plain, plain[1:])):
+            return []
+        spans = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        pairs = list(zip(words, words[1:]))
+        near: dict[int, tuple[_Template, list[int]]] = {}
+        for k, pair in enumerate(pairs):
+            for template in self.anchors.get(pair, ()):
+                near.setdefault(id(template), (template, []))[1].append(k)
+        breaks = [m.start() for m in _LINE_BREAK.finditer(text)]
+        lines = [bisect_left(breaks, a) for a, _ in spans]
+        found = sorted(x for template, at in near.values() for x in self._stretches(template, at, pairs, lines))
+        taken = bytearray(len(words))
+        best = []
+        for x in found:
+            if not any(taken[x.start : x.end + 1]):
+                taken[x.start : x.end + 1] = b"\1" * (x.end + 1 - x.start)
+                best.append(x)
+        return [
+            Notice(lines[x.start], x.license, 1 - x.distance, text[spans[x.start][0] : _CLOSING.match(text, spans[x.end][1]).end()])
+            for x in sorted(best, key=lambda x: x.start)
+        ]
+
+    def _stretches(self, template: _Template, anchors: list[int], pairs: list[tuple[str, str]], lines: list[int]) -> Iterator[_Stretch]:
+        """For each place where a notice may begin, the stretch from there that is most like the template."""
+        seen = 0
+        shared: list[int] = []
+        starts: list[int] = []
+        for anchor in anchors:
+            for k in range(max(seen, anchor - template.longest), min(len(pairs), anchor + template.longest + 1)):
+                known = pairs[k] in template.bigrams
+                if known:
+                    shared.append(k)
+                if known or k == 0 or lines[k] != lines[k - 1]:
+                    starts.append(k)
+                seen = k + 1
+        for start in starts:
+            first, last = bisect_left(shared, start), bisect_left(shared, start + template.longest)
+            if last - first < template.least:
+                continue
+            left = dict(template.bigrams)
+            both = 0
+            best = None
+            begins_line = start == 0 or lines[start] != lines[start - 1]
+            for k in shared[first:last]:
+                if not left[pairs[k]]:
+                    continue
+                left[pairs[k]] -= 1
+                both += 1
+                if both < template.least:
+                    continue
+                # A stretch is as long as the template at least, unless it consists of whole lines.
+                size = max(k + 1 - start, template.size)
+                if begins_line:
+                    size = min(size, bisect_left(lines, lines[k + 1] + 1) - 1 - start)
+                similarity = 2 * both / (size + template.size)
+                if similarity >= self.similarity:
+                    found = _Stretch(size + template.size - 3 * both, 1 - similarity, template.license, start, k + 1)
+                    best = min(best or found, found)
+            if best:
+                yield best
 
 
 def find_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, segment, license, similarity, notice) for each line or paragraph that states a licence.
+    """(doc_id, segment, license, similarity, notice) for each stretch of text that states a licence.
 
     ``docs`` has ``doc_id`` and ``text``, ``templates`` has ``license`` and
-    ``template``. ``segment`` counts a document's lines and then its paragraphs
-    of several lines, so that wrapped notices are found as well. Each segment
-    takes the most similar template; between equals, the first licence by name.
-    A paragraph that is little more than one notice is listed beside its line.
-    NULL and empty texts have no notices. Rows equal in id and text count once.
+    ``template``. ``segment`` is the line on which the notice begins, counted from
+    0. Each stretch takes the template that fits best; between equals, the first
+    licence by name. NULL and empty texts have no notices. Rows equal in id and
+    text count once.
     """
-    ratio = (2 - similarity) / similarity
-    known = templates.select("license", bigrams(F.col("template")).alias("of_template")).where("size(of_template) > 0")
-    size = F.size("of_template")
-    # Widened to whole numbers, so that rounding loses no pair.
-    fitting = F.sequence(F.greatest(F.lit(1), F.floor(size / ratio)).cast("int"), F.ceil(size * ratio).cast("int"))
-    known = checked_broadcast(known.select("*", F.explode(fitting).alias("size")))
-    largest = known.agg(F.max("size")).first()[0] or 0
-
-    paragraphs = F.filter(F.split("text", r"\R\s*\R"), lambda x: F.trim(x).rlike(r"\R"))
-    segments = F.posexplode(F.concat(F.split("text", r"\R"), paragraphs)).alias("segment", "notice")
-    return (
-        docs.where("text IS NOT NULL")
-        .select("doc_id", segments)
-        .withColumn("size", F.regexp_count("notice", F.lit(_WORD)) - 1)
-        .where(F.col("size").between(1, largest))
-        .withColumn("of_notice", bigrams(F.col("notice")))
-        .join(known, "size")
-        .where(F.arrays_overlap("of_notice", "of_template"))
-        .withColumn("shared", F.size(F.array_intersect(_numbered("of_notice"), _numbered("of_template"))))
-        .withColumn("similarity", 2 * F.col("shared") / (F.col("size") + size))
-        .where(F.col("similarity") >= similarity)
-        .groupBy("doc_id", "segment", "notice")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("less"), "license")).alias("best"))
-        .select("doc_id", "segment", "best.license", (-F.col("best.less")).alias("similarity"), F.trim("notice").alias("notice"))
-    )
+    finder = NoticeFinder([tuple(x) for x in templates.select("license", "template").collect()], similarity)
+    fields = [docs.schema["doc_id"], T.StructField("segment", T.IntegerType()), T.StructField("license", T.StringType())]
+    fields += [T.StructField("similarity", T.DoubleType()), T.StructField("notice", T.StringType())]
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(k, notice) for k, text in enumerate(batch.column(1)) for notice in finder.find(text.as_py())]
+            if found:
+                ids = batch.column(0).take(pa.array([k for k, _ in found]))
+                columns = [pa.array(x) for x in zip(*(notice for _, notice in found))]
+                columns[0] = columns[0].cast(pa.int32())
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "segment", "license", "similarity", "notice"])
+
+    return docs.where("text IS NOT NULL").select("doc_id", "text").mapInArrow(of, T.StructType(fields)).distinct()

@@ -211,3 +211,21 @@ def test_license_notices(spark):
     found = licenses.find_notices(docs, licenses.template_table(spark)).collect()
     assert {(r.doc_id, r.license, r.similarity) for r in found} == {(0, "MIT", 1.0), (1, "ISC", 1.0)}
     assert licenses.find_notices(docs.limit(0), licenses.template_table(spark)).count() == 0
+
+
+def test_license_notices_in_comments_and_sentences():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, 0.8)
+    gpl, mit = (dict(licenses.TEMPLATES)[x].split() for x in ("GPL-3.0-or-later", "MIT"))
+    for mark in ("*", "#", "//"):
+        lines = ["parser.c - reads words", "", "Copyright (C) 2020 A. Person", ""]
+        lines += [" ".join(gpl[k : k + 9]) for k in range(0, len(gpl), 9)]
+        lines += ["", "It comes without any warranty, not even that of being fit for use.", "", "int main;"]
+        text = "\n".join(f" {mark} {line}" for line in lines)
+        assert [(x.line, x.license, x.similarity) for x in finder.find(text)] == [(4, "GPL-3.0-or-later", 1.0)]
+    (found,) = finder.find("# Copyright\n#\n# " + " ".join(mit[:30]) + "\n# " + " ".join(mit[30:]) + " the notice is kept.")
+    assert (found.line, found.license, found.similarity) == (2, "MIT", 1.0)
+    (found,) = finder.find("The text of this page is licensed under CC BY 4.0 unless stated otherwise.")
+    assert (found.license, found.text) == ("CC-BY-4.0", "licensed under CC BY 4.0")
+    both = finder.find("Code: released under the MIT License. Text: licensed under CC BY-SA 4.0.")
+    assert [x.license for x in both] == ["MIT", "CC-BY-SA-4.0"]
+    assert not finder.find("Licensed under the Apache License, Version 1.1. See the file for what that means.")
