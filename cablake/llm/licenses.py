@@ -21,8 +21,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_NAMES = (
+    ("0BSD", "Zero-Clause BSD License"),
+    ("AGPL-3.0", "GNU AGPLv3"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSL-1.0", "Boost Software License 1.0"),
+    ("EPL-1.0", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EUPL-1.2", "EUPL, Version 1.2"),
+    ("GPL-2.0", "GNU GPLv2"),
+    ("GPL-3.0", "GNU GPLv3"),
+    ("ISC", "ISC License"),
+    ("LGPL-2.1", "GNU LGPLv2.1"),
+    ("LGPL-3.0", "GNU LGPLv3"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("Unlicense", "Unlicense"),
+    ("Zlib", "zlib License"),
+)
+_GNU = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_CREATIVE_COMMONS_VERSIONS = (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for spdx, name, version in _GNU:
+        yield spdx, f"This work is licensed under the GNU {name}, version {version}."
+        for subject in ("program", "library"):
+            terms = f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+            published = f"{terms} as published by the Free Software Foundation"
+            yield f"{spdx}-only", f"{terms} version {version} as published by the Free Software Foundation."
+            yield f"{spdx}-only", f"{published}, version {version} of the License."
+            yield f"{spdx}-or-later", f"{published}, either version {version} of the License, or (at your option) any later version."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for code, name in _CREATIVE_COMMONS:
+        for version, scope in _CREATIVE_COMMONS_VERSIONS:
+            title = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            yield f"CC-{code}-{version}", f"Licensed under CC {code} {version}."
+            yield f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License."
+
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met:"
+)
+_BSD_2 = (
+    f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAME = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+    " derived from this software without specific prior written permission."
+)
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+    ' documentation files (the "Software"), to deal in the Software without restriction, including without limitation the'
+    " rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+    " persons to whom the Software is furnished to do so"
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
 # Notices as licensors ask for them to be stated, by SPDX identifier; long licences by their operative paragraphs.
 TEMPLATES = (
+    *((spdx, f"{verb} under the {name}.") for spdx, name in _NAMES for verb in ("Released", "Licensed")),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -31,44 +112,60 @@ TEMPLATES = (
     ),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", f"{_MIT}, subject to the following conditions:"),
+    ("MIT-0", f"{_MIT}."),
+    # The opening alone does not tell which of the BSD licences follows.
+    ("LicenseRef-BSD", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"{_BSD_2} 3. {_BSD_NAME}"),
     (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        ' documentation files (the "Software"), to deal in the Software without restriction, including without'
-        " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
-        " Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
-        " conditions:",
+        "BSD-4-Clause",
+        f"{_BSD_2} 3. All advertising materials mentioning features or use of this software must display the following"
+        f" acknowledgement: This product includes software developed by the organization. 4. {_BSD_NAME}",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("0BSD", f"{_ISC}."),
+    ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
+        "MPL-1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use'
+        " this file except in compliance with the License.",
     ),
     (
-        "GPL-2.0-or-later",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
-        " option) any later version.",
+        "CDDL-1.0",
+        "The contents of this file are subject to the terms of the Common Development and Distribution License (the"
+        ' "License"). You may not use this file except in compliance with the License.',
     ),
     (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met:",
+        "EPL-1.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"
+        " which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
     ),
     (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
-        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"
+        " which is available at https://www.eclipse.org/legal/epl-2.0/",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is licensed under the CC0 1.0 Universal Public Domain Dedication."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to"
+        " this software to the public domain worldwide.",
+    ),
+    # Without the names of the author and the work, which stand between these words.
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 

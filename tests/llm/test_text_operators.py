@@ -229,3 +229,18 @@ def test_license_notices_in_comments_and_sentences():
     both = finder.find("Code: released under the MIT License. Text: licensed under CC BY-SA 4.0.")
     assert [x.license for x in both] == ["MIT", "CC-BY-SA-4.0"]
     assert not finder.find("Licensed under the Apache License, Version 1.1. See the file for what that means.")
+
+
+def test_related_licenses_are_told_apart():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, 0.8)
+    for license, text in licenses.TEMPLATES:
+        assert [(x.license, x.similarity) for x in finder.find(f"Some words before. {text} Some words after.")] == [(license, 1.0)], text
+    gnu = "Foo is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = {
+        "LGPL-2.1-or-later": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License", "3"),
+        "GPL-2.0-or-later": gnu.format("General Public License", "2"),
+        "BSD-2-Clause": dict(licenses.TEMPLATES)["BSD-2-Clause"].replace("1.", "*").replace("2.", "*") + " THIS SOFTWARE IS PROVIDED AS IS",
+        "CC0-1.0": "To the extent possible under law, Ann Person has waived all copyright and related or neighboring rights to Foo.",
+    }
+    assert {name: [x.license for x in finder.find(text)] for name, text in cases.items()} == {name: [name] for name in cases}
