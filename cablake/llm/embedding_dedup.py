@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -44,30 +45,33 @@ def near_duplicates(
 
     ``n_links`` counts the other rows at cosine ``threshold`` or more,
     ``component_id`` is the smallest id reachable over links and ``kept`` marks
-    the row that carries it. Vectors that are NULL or zero, hold a NULL or
-    non-finite component, or are not of the table's most frequent length link
-    with nothing. An empty table gives an empty result. Centroids are fitted on
-    about ``fit_rows`` vectors; all vectors are assigned and compared.
+    the row that carries it. Vectors that are NULL or zero, or hold a NULL or
+    non-finite component, link with nothing, others with vectors of their own
+    length. An empty table gives an empty result. Centroids are fitted on about
+    ``fit_rows`` vectors of each length; all vectors are assigned and compared.
     """
     work = Workspace(vectors.sparkSession, "embedding_dedup")
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     distinct = work.save(distinct.withColumn("key", F.monotonically_increasing_id()))
     lengths = distinct.groupBy(F.size("vector").alias("length")).agg(F.sum("n").alias("rows"), F.count("*").alias("keys"))
-    usual = lengths.orderBy(F.desc("rows"), F.desc("length")).first()
-    if usual is None or not usual.length:
+    lengths = lengths.where("length > 0 AND rows > 1").collect()
+    if not lengths:
         return rows.select(
             F.col("id").alias(id_col),
             F.lit(0).cast("long").alias("n_links"),
             F.col("id").alias("component_id"),
             F.lit(True).alias("kept"),
         )
-    packed = work.save(_pack(distinct.where(F.size("vector") == usual.length)))
     single = isinstance(vectors.schema[vector_col].dataType.elementType, FloatType)
     kind = "<f4" if single else "<f8"
-    cells = min(max_cells, math.ceil(usual.keys / cell_rows))
-    centroids = _fit(packed, cells, kind, min(1.0, fit_rows / usual.keys), fit_steps)
-    found = work.save(_compare(packed, centroids, threshold, kind, work))
+    packed, found = [], []
+    for length, _, keys in lengths:
+        packed.append(work.save(_pack(distinct.where(F.size("vector") == length))))
+        cells = min(max_cells, math.ceil(keys / cell_rows))
+        centroids = _fit(packed[-1], cells, kind, min(1.0, fit_rows / keys), fit_steps)
+        found.append(work.save(_compare(packed[-1], centroids, threshold, kind, work)))
+    packed, found = reduce(DataFrame.unionByName, packed), reduce(DataFrame.unionByName, found)
 
     counts = found.groupBy("key").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")), work)

@@ -44,6 +44,13 @@ def test_embeddings_match_brute_force_for_any_cells(spark):
     assert embedding_dedup.near_duplicates(frame.where("embedding IS NULL")).count() == 1
 
 
+def test_embeddings_of_every_length_are_compared(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.0, 0.01], [0.0, 1.0, 1.0, 1.0], [0.0, 1.0, 1.0, 1.0], [1.0]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(frame).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
+
+
 def test_fingerprints_within_four_bits_share_a_key():
     rng = np.random.default_rng(3)
     prints = rng.integers(-(2**63), 2**63 - 1, 300)
