@@ -101,7 +101,7 @@ def fit(docs: DataFrame, fit_docs: int = 1000, text_col: str = "text", lang_col:
     counted by Spark; their sums, bounded by the sample, reach the driver.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    share = rows.groupBy("lang").agg((F.lit(fit_docs) / F.count("*")).alias("share"))
+    share = rows.groupBy("lang").agg((F.lit(fit_docs) / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     picked = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text").distinct()
 

@@ -180,7 +180,8 @@ def fit(docs: DataFrame, fit_docs: int = 4000, text_col: str = "text") -> Scorer
                 yield pd.DataFrame({"votes": vote(frame.text), "shares": [(p / p.sum()).astype("<f4").tobytes() for p in parts]})
 
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    picked = texts.where(draw < fit_docs / int(counted.n.sum())).distinct()
+    different = texts.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    picked = texts.where(draw < fit_docs / different).distinct()
     sample = picked.mapInPandas(shapes, "votes int, shares binary").toPandas()
     if sample.empty:
         return Scorer(np.zeros(BUCKETS), 0.0)

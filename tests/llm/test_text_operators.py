@@ -203,6 +203,17 @@ def test_copies_count_once_in_training(spark):
     assert all(np.array_equal(x, y) for x, y in zip(*grams))
 
 
+def test_copies_do_not_shrink_training_samples(spark, monkeypatch):
+    texts = _documents(40, 5)
+    once = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    often = once.unionByName(spark.createDataFrame([("en", "w1 w2 w3")], once.schema).crossJoin(spark.range(5000)).drop("id"))
+    once = once.unionByName(spark.createDataFrame([("en", "w1 w2 w3")], once.schema))
+    grams = [language_id.fit(frame, fit_docs=100)["en"].grams[4] for frame in (once, often)]
+    assert all(np.array_equal(x, y) for x, y in zip(*grams))
+    monkeypatch.setattr(quality, "_train", lambda shares, junk: len(shares))
+    assert quality.fit(often, fit_docs=100) == 41
+
+
 def test_license_notices(spark):
     notice = dict(licenses.TEMPLATES)["ISC"]
     wrapped = notice.replace(" and this ", "\nand this ").replace("any purpose", "any\npurpose")
