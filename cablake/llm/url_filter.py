@@ -31,10 +31,37 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "(?s)" + _PATH, 1), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that begins with a slash, with ``.`` and ``..`` resolved."""
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == ".", done).when(part == "..", up).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    whole = F.array_join(F.aggregate(parts, F.expr("cast(array() AS array<string>)"), step), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), whole).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """A link's target as a full URL, as seen from the page at ``url``; as written if that has no ``://``."""
+    target = F.regexp_replace(target, "(?i)&(amp|#38|#x26);", "&")
+    root, path = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), url_path(url)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path, "(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    way, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "[?#].*$", 0)
+    return (
+        F.when((root == "") | target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, "(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("#"), url)
+        .when(target.startswith("?"), F.concat(root, path, target))
+        .otherwise(F.concat(root, _without_dots(F.when(way.startswith("/"), way).otherwise(F.concat(folder, way))), rest))
+    )
+
+
 def page_aliases(pages: DataFrame) -> DataFrame:
     """Links (a, b) from each page's URL to its canonical link and to the target of its meta refresh.
 
-    A target that begins with a slash is taken relative to the page's host.
+    Relative targets are resolved against the page's URL.
     """
     html, url = F.col("html"), F.col("url")
     value = r"""\s*=\s*["']?([^"'\s>]+)"""
@@ -45,9 +72,7 @@ def page_aliases(pages: DataFrame) -> DataFrame:
     found = pages.where("html IS NOT NULL AND url IS NOT NULL").select(
         url.alias("a"), F.explode(F.array(canonical, refresh)).alias("target")
     )
-    root = F.regexp_extract("a", r"(?s)^.*?://[^/?#]*", 0)
-    full = F.when(F.col("target").rlike("^/(?!/)"), F.concat(root, "target")).otherwise(F.col("target"))
-    return found.where("target <> ''").select("a", full.alias("b")).where("a <> b")
+    return found.where("target <> ''").select("a", resolved(F.col("target"), F.col("a")).alias("b")).where("a <> b")
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -43,6 +43,25 @@ def test_page_aliases(spark):
     assert {r.b for r in url_filter.page_aliases(pages).collect()} == {"http://a.org/b", "http://c.org/"}
 
 
+def test_relative_targets_are_resolved(spark):
+    page = "http://a.org/x/y/page?k=1"
+    cases = {
+        "//b.org/z": "http://b.org/z",
+        "z.html": "http://a.org/x/y/z.html",
+        "../z?a=1&amp;b=../2": "http://a.org/x/z?a=1&b=../2",
+        "../../../z/./w/..": "http://a.org/z/",
+        "?k=2": "http://a.org/x/y/page?k=2",
+        "/z": "http://a.org/z",
+        "#top": page,
+        "https://c.org/?a&amp;b": "https://c.org/?a&b",
+    }
+    links = spark.createDataFrame([(t, page) for t in cases], "target string, url string")
+    found = links.select("target", url_filter.resolved(F.col("target"), F.col("url")).alias("b")).collect()
+    assert {r.target: r.b for r in found} == cases
+    found = spark.createDataFrame([("z", "http://a.org")], "target string, url string")
+    assert found.select(url_filter.resolved(F.col("target"), F.col("url"))).first()[0] == "http://a.org/z"
+
+
 def _documents(n: int, seed: int) -> list[str]:
     rng = random.Random(seed)
     return [" ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(1, 400))) for _ in range(n)]
