@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,17 @@ from cablake.llm import (
     embedding_dedup,
     html_content,
     language_id,
+    lexical_search,
     licenses,
     mixing,
     quality,
     simhash_dedup,
+    substring_dedup,
     tokens,
     url_filter,
+    whitening,
 )
+from cablake.llm.workspace import Workspace
 from cablake.session import work_area
 from cablake.sources.tables import read_table
 
@@ -101,3 +106,52 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in documents: doc_id, segment, license, similarity, notice."""
     return licenses.find_notices(read_table(spark, tables_dir, "documents"), licenses.template_table(spark))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: item_id, rank, doc_id, score."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.best_documents(docs, benchmark)
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once repeated passages are removed: doc_id, n_words, n_removed, kept_sha256."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = substring_dedup.remove_repeats(docs, window=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 32 whitened components of each embedding, taken in steps of 1/64.
+
+    One row for each vector and component: vec_id, component, n (vectors), deviation
+    (n^2 times the vector's squared distance from the mean, exact; NULL if a long
+    cannot hold it), whitened, explained (the component's share of all variance) and
+    identity_error. Vectors of different lengths are whitened apart.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = Workspace(spark, "whitened_embeddings").save(vectors.select("vec_id", steps.alias("embedding")))
+    lengths = [row[0] for row in vectors.select(F.size("embedding")).distinct().collect()]
+    parts = [_whitened(vectors.where(F.size("embedding") == length)) for length in sorted(lengths)]
+    empty = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], empty)
+
+
+def _whitened(vectors: DataFrame) -> DataFrame:
+    found = whitening.fit(vectors, components=32)
+    sums = vectors.select(F.posexplode("embedding").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("s")).orderBy("at").collect()
+    sums = F.array(*(F.lit(row.s).cast("long") for row in sums))
+    distances = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(found.n), x), s))
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*(F.lit(float(v / found.trace)) for v in found.variances))
+    rows = found.apply(vectors.select("vec_id", "embedding", deviation.alias("deviation")))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(found.identity_error(vectors)).alias("identity_error"),
+    )
