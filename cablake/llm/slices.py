@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 3_000_000
 
 
 def in_slices(function: Callable[[pd.Series], pd.Series | pd.DataFrame], texts: pd.Series) -> pd.Series | pd.DataFrame:
