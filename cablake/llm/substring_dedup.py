@@ -121,6 +121,7 @@ def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, len(at)))
 
 
+# ``length`` is set for known repeats only, ``hashes`` for windows that are yet to be compared.
 _SENT = "part int, id long, twin int, start int, length int, hashes array<long>"
 _SPANS = "id long, twin int, start int, length int"
 
@@ -163,7 +164,7 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
                 group = (anchors[first] if sent else _mixed(found[first])) % np.uint64(groups)
                 offsets = np.append(0, np.cumsum(lengths)) if sent else np.zeros(len(begins) + 1, np.int64)
                 lists = pa.ListArray.from_arrays(offsets.astype(np.int32), found[kept].view(np.int64) if sent else np.empty(0, np.int64))
-                columns = [group.astype(np.int32), ids[doc], twins[doc].astype(np.int32), (first - begun[doc]).astype(np.int32), lengths.astype(np.int32)]
+                columns = [group.astype(np.int32), ids[doc], twins[doc].astype(np.int32), (first - begun[doc]).astype(np.int32), (lengths * (not sent)).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["part", "id", "twin", "start", "length", "hashes"])
 
     def compare(rows: pa.Table) -> pa.Table:
