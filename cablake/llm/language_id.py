@@ -71,9 +71,9 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Lower-cased runs of letters: where each text's begin, their indices, and the distinct ones."""
+    """Lower-cased runs of letters and the marks behind them: where each text's begin, their indices, and the distinct ones."""
     clean = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    clean = pc.ascii_trim(pc.replace_substring_regex(clean, r"[^\p{L}\p{M}]+", " "), " ")
+    clean = pc.ascii_trim(pc.replace_substring_regex(clean, r"(^\p{M}+|[^\p{L}\p{M}]+\p{M}*)+", " "), " ")
     pieces = pc.split_pattern(clean, " ")
     words = pieces.flatten().dictionary_encode()
     return pieces.offsets.to_numpy(), words.indices.to_numpy(), words.dictionary.to_pylist()

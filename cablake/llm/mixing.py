@@ -97,5 +97,7 @@ def mix(docs: DataFrame, max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
 
 def repeat_documents(docs: DataFrame, max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as :func:`mix` takes it."""
-    mixed = mix(docs, max_repeats, seed).where("copies > 0")
-    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    # The rows travel as they are, so that their own columns may have any name.
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    mixed = mix(rows, max_repeats, seed).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

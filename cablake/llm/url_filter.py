@@ -88,10 +88,10 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "action",
         F.concat("host", "path").alias("rule"),
     )
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")
-    )
+    # Only suffixes with as many labels as some rule's host can match, and hosts can have very many.
+    counts = rules.select(F.regexp_count("suffix", F.lit(r"\.")) + 1).distinct().collect()
+    labels = F.regexp_count("host", F.lit(r"\.")) + 1
+    suffixes = F.array_compact(F.array(*(F.when(labels >= k, F.substring_index("host", ".", -k)) for (k,) in counts)))
     fits = (
         urls.withColumn("suffix", F.explode(suffixes))
         .join(checked_broadcast(rules), "suffix")

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,13 @@ def test_url_rules_and_aliases(spark):
     assert url_filter.judge_urls(pages.limit(0), rules, spark.createDataFrame([], "a string, b string")).count() == 0
 
 
+def test_hosts_with_very_many_labels(spark):
+    pages = spark.createDataFrame([("http://" + "a." * 30_000 + "org/x",)], "url string")
+    rules = spark.createDataFrame([("a.org", "/", "block"), ("org", "/", "allow")], "host string, path string, action string")
+    found = url_filter.judge_urls(pages, rules, spark.createDataFrame([], "a string, b string")).first()
+    assert (found.rule, found.verdict) == ("a.org/", "block")
+
+
 def test_page_aliases(spark):
     html = ['<link rel="canonical" href="/b">', "<META http-equiv=refresh content='0; url=http://c.org/'>", "<p>none", None]
     pages = spark.createDataFrame([("http://a.org/x", h) for h in html], "url string, html string")
@@ -130,6 +138,12 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(frame.limit(0)).count() == 0
 
 
+def test_mixed_rows_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(k, "a b c", "s", "kept", -1) for k in range(4)], "doc_id long, text string, source string, size string, copies int")
+    found = mixing.repeat_documents(docs)
+    assert found.columns == docs.columns and {(r["size"], r.copies) for r in found.collect()} == {("kept", -1)}
+
+
 def test_main_text():
     page = """<html><head><title>No</title></head><body><div class="top menu"><p>Home, sweet home. Yes, indeed.</p></div>
     <div id=story><h2>Short head</h2><p>First&nbsp;long paragraph, with <b>bold</b> text; and marks.<p>Second one &amp; more,
@@ -192,6 +206,11 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang == r.p.lang and 0 <= r.p.score <= 1 for r in found.collect())
 
 
+def test_signs_with_combining_marks_are_no_letters():
+    edges, index, words = language_id.split_words(pa.array(["\u2764\ufe0f 100", "\u0301abc \u2764\ufe0f e\u0301t\u00e9", None]))
+    assert [[words[k] for k in index[a:b]] for a, b in zip(edges, edges[1:])] == [[""], ["abc", "e\u0301t\u00e9"], [""]]
+
+
 def test_code_lengths_are_those_of_a_distribution():
     grams, _ = language_id.word_grams(["abab", "abc", "b"])
     tree = language_id.ContextTree.from_counts(grams, np.ones(len(grams)))
