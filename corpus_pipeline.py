@@ -8,6 +8,7 @@ takes (spark, docs, tables_dir) and works on all that the stage before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cablake.llm import decontaminate, jobs, mixing, quality, simhash_dedup
 from cablake.llm.workspace import Workspace
@@ -16,7 +17,8 @@ from cablake.sources.tables import read_table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a scorer trained on weak labels takes for junk."""
-    return quality.judge(docs, quality.fit(docs)).where("kept").select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality.judge(rows, quality.fit(docs)).where("kept").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
