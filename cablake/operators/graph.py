@@ -1,4 +1,4 @@
-"""Rank nodes of a weighted directed graph by importance (PageRank) with DataFrames.
+"""PageRank and cheapest routes over weighted directed graphs, with DataFrames.
 
 Ranks follow ``new(v) = (1-d)/N + d * (sum_u rank(u) * w(u,v) / out(u) + dangling/N)``
 where ``dangling`` is the rank of nodes with no outgoing weight.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.operators.joins import MAX_BROADCAST_ROWS
+from cablake.operators.joins import MAX_BROADCAST_ROWS, checked_broadcast
 from cablake.session import ensure_checkpoint_dir
 
 
@@ -87,3 +87,48 @@ def pagerank(
         raise RuntimeError(f"ranks still change by more than {tol} after {done} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+
+
+# Sums of the same legs in another order may differ by this share.
+ROUNDING = 1e-9
+
+
+def shortest_distances(legs: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """(src, dst, cost) of the cheapest chain of legs between every two nodes that one joins.
+
+    ``legs`` has ``src``, ``dst`` and a ``cost`` above 0, one row for each pair. Every round joins the known
+    distances with themselves, so chains double in length until none gets cheaper.
+    """
+    ensure_checkpoint_dir(legs.sparkSession)
+    known = legs.select("src", "dst", "cost").checkpoint()
+    while True:
+        onward = checked_broadcast(known.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("cost").alias("more")), limit)
+        longer = known.join(onward, "dst").where("src <> end").select("src", F.col("end").alias("dst"), (F.col("cost") + F.col("more")).alias("cost"))
+        found = known.unionByName(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint()
+        before = known.withColumnRenamed("cost", "before")
+        cheaper = F.col("before").isNull() | (F.col("cost") < F.col("before") * (1 - ROUNDING))
+        if found.join(before, ["src", "dst"], "left").where(cheaper).isEmpty():
+            return found
+        known = found
+
+
+def shortest_routes(legs: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """:func:`shortest_distances` with ``route``: the nodes of one cheapest chain, both ends included."""
+    costs = shortest_distances(legs, limit)
+    # The first leg of a cheapest chain: what is left after it is exactly the rest of the distance.
+    rest = costs.select(F.col("src").alias("next"), "dst", F.col("cost").alias("rest"))
+    rest = rest.unionByName(costs.select(F.col("dst").alias("next"), "dst", F.lit(0.0).alias("rest")).distinct())
+    first = legs.select("src", F.col("dst").alias("next"), F.col("cost").alias("leg")).join(checked_broadcast(rest, limit), "next")
+    fits = F.col("leg") + F.col("rest") <= F.col("cost") * (1 + ROUNDING)
+    steps = first.join(checked_broadcast(costs, limit), ["src", "dst"]).where(fits).groupBy("src", "dst").agg(F.min("next").alias("next")).checkpoint()
+    routes = costs.select("src", "dst", "cost", F.array("src").alias("route"), F.col("src").alias("at"))
+    while not routes.where("at <> dst").isEmpty():
+        onward = steps.select(F.col("src").alias("at"), "dst", "next")
+        routes = routes.join(checked_broadcast(onward, limit), ["at", "dst"], "left").select(
+            "src",
+            "dst",
+            "cost",
+            F.when(F.col("next").isNull(), F.col("route")).otherwise(F.concat("route", F.array("next"))).alias("route"),
+            F.coalesce("next", "at").alias("at"),
+        ).checkpoint()
+    return routes.select("src", "dst", "cost", "route")
