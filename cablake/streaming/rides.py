@@ -4,9 +4,8 @@ Every job reads the topic from the earliest offset and keeps its progress in
 a checkpoint, so a stopped job resumes where it left off and a restart
 neither loses nor repeats a message. Results are written per micro-batch
 under ``batch_id=N`` folders with overwrite, which makes a replayed batch
-idempotent; running aggregates write only the keys a batch changed, the
-current state of a key is its row from the latest batch, and the log is
-compacted into a snapshot every ``COMPACT_EVERY`` batches.
+idempotent. Running aggregates have few keys; Spark keeps them in its own
+state, and each batch writes all of them.
 
 Sources: a Kafka topic (``kafka_source``) or a folder of topic records in
 Parquet (``topic_folder_source``) with the same columns.
@@ -93,25 +92,6 @@ class StreamRun:
         return cls(f"{root}/checkpoint", f"{root}/output")
 
 
-COMPACT_EVERY = 100
-
-
-def _batch_writer(path: str, sort_by: list[str] | None = None, compact_keys: list[str] | None = None):
-    """Write each micro-batch under ``batch_id=N``; replaying a batch overwrites it.
-
-    With ``compact_keys`` the update log is compacted every ``COMPACT_EVERY``
-    batches, so reading the current state stays cheap on long-running streams.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.sortWithinPartitions(*sort_by) if sort_by else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if compact_keys and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_updates(batch.sparkSession, path, compact_keys, batch_id)
-
-    return write
-
-
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` run to finish and surface its error, if any."""
     query.awaitTermination()
@@ -120,54 +100,16 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _snapshot_path(updates: str) -> str:
-    return updates.rstrip("/") + "_snapshots"
-
-
-def _latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-
-
-def _latest_snapshot(spark: SparkSession, updates: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted state and the last batch it covers, if any."""
-    try:
-        snaps = spark.read.parquet(_snapshot_path(updates))
-    except Exception as err:  # nothing compacted yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None, -1
-        raise
-    # Only the partition folder names are read here.
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    return snaps.where(F.col("upto") == upto).drop("upto"), upto
-
-
-def latest_state(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Current value of each key from a per-batch update log: its row from the latest batch.
+def latest_state(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The running aggregate as the newest batch wrote it.
 
-    Starts from the newest compacted snapshot, when there is one, and reads
-    only the batches written after it. With ``schema``, the result is an empty
-    table of it when no batch has written yet; without, that is an error.
+    With ``schema``, the result is an empty table of it when no batch has
+    written yet; without, that is an error.
     """
-    snapshot, upto = _latest_snapshot(spark, path)
     log = read_batches(spark, path, schema and f"{schema}, batch_id int", keep_id=True)
-    if snapshot is not None:
-        log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
-    return _latest_rows(log, keys).drop("batch_id")
-
-
-def compact_updates(spark: SparkSession, path: str, keys: list[str], upto: int) -> None:
-    """Write the state as of batch ``upto`` as a snapshot, so readers skip older batches.
-
-    Rewriting the same ``upto`` replaces that snapshot, so a replayed batch is harmless.
-    """
-    snapshot, prev = _latest_snapshot(spark, path)
-    log = spark.read.parquet(path).where((F.col("batch_id") > prev) & (F.col("batch_id") <= upto))
-    if snapshot is not None:
-        log = snapshot.unionByName(log)
-    _latest_rows(log, keys).write.mode("overwrite").parquet(f"{_snapshot_path(path)}/upto={upto}")
+    # Only the names of the batches' folders are read here.
+    newest = log.agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None, keep_id: bool = False) -> DataFrame:
@@ -233,14 +175,11 @@ def ride_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _start_running(agg: DataFrame, run: StreamRun, keys: list[str], available_now: bool) -> StreamingQuery:
-    w = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(f"{run.output}/updates", keys, compact_keys=keys))
-        .option("checkpointLocation", run.checkpoint)
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+def _start_running(agg: DataFrame, run: StreamRun, available_now: bool) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{run.output}/state/batch_id={batch_id}")
+
+    return _start_batches(agg, write, run, available_now, "complete")
 
 
 def vendor_counts(topic: DataFrame) -> DataFrame:
@@ -250,16 +189,21 @@ def vendor_counts(topic: DataFrame) -> DataFrame:
 
 def start_vendor_counts(topic: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     """Re-key the stream by vendor and keep a running count in the checkpointed state."""
-    return _start_running(vendor_counts(topic), run, ["vendor_id"], available_now)
+    return _start_running(vendor_counts(topic), run, available_now)
 
 
 def start_vendor_snapshots(topic: DataFrame, checkpoint: str, every: str = "10 seconds") -> StreamingQuery:
     """Print all vendor counts, sorted by vendor, every ``every`` while the stream runs."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Rides per vendor after batch {batch_id}")
+        batch.show(batch.count(), truncate=False)
+
     return (
         vendor_counts(topic)
         .orderBy("vendor_id")
         .writeStream.outputMode("complete")
-        .format("console")
+        .foreachBatch(show)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=every)
         .start()
@@ -270,9 +214,7 @@ def vendor_ride_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-vendor counts after the whole topic."""
     run = StreamRun.under(work_area(spark, "vendor_ride_counts"))
     run_available(start_vendor_counts(ride_topic(spark, tables_dir), run))
-    return latest_state(spark, f"{run.output}/updates", ["vendor_id"], "vendor_id string, count long").select(
-        "vendor_id", "count"
-    )
+    return latest_state(spark, f"{run.output}/state", "vendor_id string, count long")
 
 
 def zone_revenue(topic: DataFrame) -> DataFrame:
@@ -285,8 +227,8 @@ def zone_revenue(topic: DataFrame) -> DataFrame:
 def stream_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final ride count and revenue per pickup zone after the whole topic."""
     run = StreamRun.under(work_area(spark, "stream_zone_revenue"))
-    run_available(_start_running(zone_revenue(ride_topic(spark, tables_dir)), run, ["pu_location_id"], True))
-    out = latest_state(spark, f"{run.output}/updates", ["pu_location_id"], "pu_location_id int, rides long, total_amount decimal(38,9)")
+    run_available(_start_running(zone_revenue(ride_topic(spark, tables_dir)), run, True))
+    out = latest_state(spark, f"{run.output}/state", "pu_location_id int, rides long, total_amount decimal(38,9)")
     return out.select("pu_location_id", "rides", F.col("total_amount").cast("decimal(38,9)"))
 
 
@@ -325,8 +267,10 @@ def start_hourly_zone_counts(topic: DataFrame, run: StreamRun, available_now: bo
     return _start_batches(topic, write, run, available_now)
 
 
-def _start_batches(topic: DataFrame, write: Callable[[DataFrame, int], None], run: StreamRun, available_now: bool) -> StreamingQuery:
-    w = topic.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+def _start_batches(
+    topic: DataFrame, write: Callable[[DataFrame, int], None], run: StreamRun, available_now: bool, mode: str = "append"
+) -> StreamingQuery:
+    w = topic.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", run.checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -438,9 +382,11 @@ def without_resends(log: DataFrame) -> DataFrame:
     and not while it is read.
     """
     copies = Window.partitionBy("key", "digest").orderBy("timestamp", "partition", "offset")
-    marked = log.withColumn("__before", F.lag("timestamp").over(copies))
-    first = F.col("__before").isNull() | (F.col("timestamp") > F.col("__before") + F.expr(RESEND_WINDOW))
-    return marked.where(first).select("partition", "offset", "key", "value")
+    before = F.lag("timestamp").over(copies)
+    # Only the digests are shuffled here; re-sends are few, so that the values mostly stay where they are.
+    narrow = log.select("partition", "offset", "key", "digest", "timestamp").withColumn("__before", before)
+    resent = narrow.where(F.col("timestamp") <= F.col("__before") + F.expr(RESEND_WINDOW)).select("partition", "offset")
+    return log.join(resent, ["partition", "offset"], "left_anti").select("partition", "offset", "key", "value")
 
 
 def ride_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ def test_dedup_matches_python(spark, small_dir, messages):
     assert set(pairs) == keep and len(keep) < len(messages)
 
 
-def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path, expected, monkeypatch):
+def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path, expected):
     src = spark.read.parquet(f"{small_dir}/ride_messages.parquet")
     folder = str(tmp_path / "topic")
     first, second = src.where("partition = 0"), src.where("partition = 1")
@@ -171,19 +171,14 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path, expected,
     rides.run_available(rides.start_decode(source(), run))
     rides.run_available(rides.start_vendor_counts(source(), counts))
     second.coalesce(1).write.parquet(folder + "/part1")
-    # Compact after every batch from here on, so the restart also reads a snapshot.
-    monkeypatch.setattr(rides, "COMPACT_EVERY", 1)
     for _ in range(2):  # the second pass finds nothing new
         rides.run_available(rides.start_decode(source(), run))
         rides.run_available(rides.start_vendor_counts(source(), counts))
     decoded = spark.read.parquet(run.output + "/valid")
     assert decoded.count() == len(expected)
     assert decoded.select("partition", "offset").distinct().count() == len(expected)
-    got = {r.vendor_id: r["count"] for r in rides.latest_state(spark, counts.output + "/updates", ["vendor_id"]).collect()}
+    got = {r.vendor_id: r["count"] for r in rides.latest_state(spark, counts.output + "/state").collect()}
     assert got == dict(Counter(e["vendor_id"] for e in expected))
-    import os
-
-    assert os.path.isdir(counts.output + "/updates_snapshots")
     quarantined = spark.read.parquet(run.output + "/quarantine")
     assert quarantined.count() + len(expected) == src.count()
 
@@ -215,21 +210,6 @@ def test_odd_tables(spark, odd_dir):
     assert got == dict(Counter(d["vendor_id"] for d in decoded if d is not None))
 
 
-def test_compacted_state_equals_full_log(spark, tmp_path):
-    # A made-up update log: three batches changing two keys.
-    path = str(tmp_path / "updates")
-    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("b", 5), ("c", 1)]]):
-        spark.createDataFrame(rows, "k string, n long").write.parquet(f"{path}/batch_id={batch}")
-    full = {r.k: r.n for r in rides.latest_state(spark, path, ["k"]).collect()}
-    rides.compact_updates(spark, path, ["k"], 1)
-    spark.createDataFrame([("a", 7)], "k string, n long").write.parquet(f"{path}/batch_id=3")
-    after = {r.k: r.n for r in rides.latest_state(spark, path, ["k"]).collect()}
-    assert full == {"a": 2, "b": 5, "c": 1}
-    assert after == {"a": 7, "b": 5, "c": 1}
-    rides.compact_updates(spark, path, ["k"], 3)
-    assert {r.k: r.n for r in rides.latest_state(spark, path, ["k"]).collect()} == after
-
-
 def test_dedup_restart_in_log_order(spark, small_dir, tmp_path, messages):
     src = spark.read.parquet(f"{small_dir}/ride_messages.parquet")
     cut = messages["timestamp"].sort_values().iloc[len(messages) // 2]
@@ -256,13 +236,15 @@ def test_dedup_restart_in_log_order(spark, small_dir, tmp_path, messages):
     assert len(kept) == len(set(kept)) and set(kept) == expect
 
 
-def test_vendor_snapshots_run(spark, small_dir, tmp_path):
+def test_vendor_snapshots_show_all_counts_in_order(spark, small_dir, tmp_path, expected, capsys):
     q = rides.start_vendor_snapshots(rides.ride_topic(spark, small_dir), str(tmp_path / "ck"), every="1 second")
     try:
         q.processAllAvailable()
-        assert q.lastProgress is not None and q.lastProgress["numInputRows"] > 0
     finally:
         q.stop()
+    printed = [tuple(cell.strip() for cell in line.strip("|").split("|")) for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    counts = Counter(e["vendor_id"] for e in expected)
+    assert printed == [("vendor_id", "count"), *((vendor, str(counts[vendor])) for vendor in sorted(counts))]
 
 
 def test_bounded_batches_give_the_same_counts(spark, small_dir, tmp_path, expected):
@@ -273,5 +255,5 @@ def test_bounded_batches_give_the_same_counts(spark, small_dir, tmp_path, expect
     topic = rides.topic_folder_source(spark, folder, max_files_per_trigger=1)
     q = rides.run_available(rides.start_vendor_counts(topic, run))
     assert q.lastProgress["batchId"] >= 3
-    got = {r.vendor_id: r["count"] for r in rides.latest_state(spark, run.output + "/updates", ["vendor_id"]).collect()}
+    got = {r.vendor_id: r["count"] for r in rides.latest_state(spark, run.output + "/state").collect()}
     assert got == dict(Counter(e["vendor_id"] for e in expected))
