@@ -68,6 +68,7 @@ def land_services(
     services: Sequence[Service] = (GREEN, YELLOW),
     files_per_month: int | None = None,
     rejects_path: str | None = None,
+    any_folder: bool = False,
 ) -> dict[str, ParsedLines]:
     """Convert every file of the given services to typed Parquet under
     ``lake_root/service=S/year=Y/month=M``; each service keeps its own schema.
@@ -75,11 +76,13 @@ def land_services(
 
     By default adaptive execution sizes the files of each month (and splits a
     busy month); ``files_per_month`` asks for a fixed number of files instead.
+    Files outside the months' folders are left out; with ``any_folder`` they are
+    loaded too, into a folder for rows without a month.
     """
-    require_headers(with_path_parts(lines), services)
+    require_headers(with_path_parts(lines, any_folder), services)
     parsed = {}
     for svc in services:
-        p = parse_service_files(lines, svc, check_headers=False)
+        p = parse_service_files(lines, svc, check_headers=False, any_folder=any_folder)
         out = _spread_months(p.rows, files_per_month).select(*svc.names, *LAKE_PARTITIONS)
         write_partitions_dynamic(out, lake_root, LAKE_PARTITIONS)
         if rejects_path:
@@ -377,7 +380,8 @@ def rejected_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def accepted_lines_sql(service: Service, year_months: list[tuple[int, int]] | None = None) -> str:
+def accepted_lines_sql(service: Service, year_months: list[tuple[int, int]] | None = None, any_folder: bool = False) -> str:
+    month_folder = "[0-9]{4}/[0-9]{2}/[^/]*$"
     cols = []
     checks = []
     for i, (name, dtype) in enumerate(service.columns, start=1):
@@ -403,9 +407,9 @@ def accepted_lines_sql(service: Service, year_months: list[tuple[int, int]] | No
     return f"""
 WITH l AS (
   SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS text,
-         regexp_extract(file_path, '(^|/)raw/([^/]+)/([0-9]{{4}})/([0-9]{{2}})/[^/]*$', 2) AS service,
-         CAST(regexp_extract(file_path, '(^|/)raw/([^/]+)/([0-9]{{4}})/([0-9]{{2}})/[^/]*$', 3) AS INTEGER) AS year,
-         CAST(regexp_extract(file_path, '(^|/)raw/([^/]+)/([0-9]{{4}})/([0-9]{{2}})/[^/]*$', 4) AS INTEGER) AS month
+         regexp_extract(file_path, '(^|/)raw/([^/]+)/{"" if any_folder else month_folder}', 2) AS service,
+         TRY_CAST(regexp_extract(file_path, '(^|/)raw/([^/]+)/([0-9]{{4}})/([0-9]{{2}})/[^/]*$', 3) AS INTEGER) AS year,
+         TRY_CAST(regexp_extract(file_path, '(^|/)raw/([^/]+)/([0-9]{{4}})/([0-9]{{2}})/[^/]*$', 4) AS INTEGER) AS month
   FROM trip_file_lines),
 d AS (
   SELECT *, string_split(text, ',') AS f FROM l

@@ -26,7 +26,7 @@ def revenue_from_files(spark: SparkSession, lines: DataFrame, root: str) -> Data
 
     A file with a wrong header stops the run before anything is written.
     """
-    land_services(spark, lines, f"{root}/lake", rejects_path=f"{root}/rejects")
+    land_services(spark, lines, f"{root}/lake", rejects_path=f"{root}/rejects", any_folder=True)
     combined = combine_services(landed_trips(spark, f"{root}/lake", GREEN), landed_trips(spark, f"{root}/lake", YELLOW))
     return spark.read.parquet(write_single_file(monthly_revenue(combined), f"{root}/report"))
 
@@ -37,6 +37,6 @@ def raw_files_to_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RAW_FILES_TO_REVENUE_SQL = f"""
-WITH green_trips AS ({accepted_lines_sql(GREEN)}), yellow_trips AS ({accepted_lines_sql(YELLOW)})
+WITH green_trips AS ({accepted_lines_sql(GREEN, any_folder=True)}), yellow_trips AS ({accepted_lines_sql(YELLOW, any_folder=True)})
 {MONTHLY_REVENUE_SQL}
 """

@@ -42,9 +42,13 @@ class ParsedLines:
     metrics: str = ""  # name of the observed (lines, rejected) counts
 
 
-def with_path_parts(lines: DataFrame) -> DataFrame:
+def with_path_parts(lines: DataFrame, any_folder: bool = False) -> DataFrame:
     """Add service, year and month taken from the file path, and the line text
-    without one trailing carriage return."""
+    without one trailing carriage return.
+
+    Files outside a month's folder have none of the three; with ``any_folder``
+    they have their service, and only year and month are NULL.
+    """
     parts = F.split(F.col("file_path"), "/")
 
     def part(i: int):
@@ -54,7 +58,7 @@ def with_path_parts(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     return lines.withColumns(
         {
-            "service": F.when(in_raw, part(2)),
+            "service": F.when((part(1) == F.lit("raw")) & part(3).isNotNull() if any_folder else in_raw, part(2)),
             "year": F.when(in_raw, part(3).cast("int")),
             "month": F.when(in_raw, part(4).cast("int")),
             "text": F.when(line.endswith("\r"), F.expr("substr(line, 1, length(line) - 1)")).otherwise(line),
@@ -63,7 +67,7 @@ def with_path_parts(lines: DataFrame) -> DataFrame:
 
 
 def monthly_lines(
-    lines: DataFrame, service: str, months: Iterable[tuple[int, int]] | None = None
+    lines: DataFrame, service: str, months: Iterable[tuple[int, int]] | None = None, any_folder: bool = False
 ) -> DataFrame:
     """Lines of one service's files, optionally only for the given (year, month) pairs.
 
@@ -74,7 +78,7 @@ def monthly_lines(
     chosen = F.lit(False)
     for folder in folders:
         chosen = chosen | F.startswith("file_path", F.lit(folder))
-    return with_path_parts(lines.where(chosen)).where(F.col("service") == service)
+    return with_path_parts(lines.where(chosen), any_folder).where(F.col("service") == service)
 
 
 def header_problems(lines: DataFrame, services: Service | Iterable[Service]) -> DataFrame:
@@ -222,9 +226,10 @@ def parse_service_files(
     check_headers: bool = True,
     require_all_fields: bool = False,
     below: float | None = None,
+    any_folder: bool = False,
 ) -> ParsedLines:
     """Select one service's files, check their headers and parse their lines."""
-    chosen = monthly_lines(lines, service.name, months)
+    chosen = monthly_lines(lines, service.name, months, any_folder)
     if check_headers:
         require_headers(chosen, service)
     return parse_lines(chosen, service, require_all_fields, below)

@@ -27,6 +27,14 @@ def test_run_with_one_service_only(spark, tmp_path):
         monthly_run.revenue_from_files(spark, lines.where("line_no = 2"), str(tmp_path / "b"))
 
 
+def test_files_outside_month_folders_count(spark, tmp_path):
+    trip = "2,2021-01-05 10:00:00,2021-01-05 10:10:00,N,1,7,8,1,2.5,2.5" + "," * 10
+    lines = [(path, k + 1, text) for path in ("raw/green/2021/01/a.csv", "raw/green/extra.csv", "raw/green/x/y/z/b.csv") for k, text in enumerate([GREEN.header, trip])]
+    frame = spark.createDataFrame(lines, "file_path string, line_no long, line string")
+    for _ in range(2):
+        assert [r.revenue_monthly_fare for r in monthly_run.revenue_from_files(spark, frame, str(tmp_path)).collect()] == [7.5]
+
+
 def problem_of(service, line_no: int, text: str) -> str | None:
     """What is wrong with a line, in plain Python."""
     if line_no == 1:
