@@ -100,11 +100,13 @@ def shortest_distances(legs: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     distances with themselves, so chains double in length until none gets cheaper.
     """
     ensure_checkpoint_dir(legs.sparkSession)
-    known = legs.select("src", "dst", "cost").checkpoint()
+    # Few rows make very many chains, so they are spread over all cores first.
+    tasks = legs.sparkSession.sparkContext.defaultParallelism
+    known = legs.select("src", "dst", "cost").repartition(tasks).checkpoint()
     while True:
         onward = checked_broadcast(known.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("cost").alias("more")), limit)
         longer = known.join(onward, "dst").where("src <> end").select("src", F.col("end").alias("dst"), (F.col("cost") + F.col("more")).alias("cost"))
-        found = known.unionByName(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint()
+        found = known.unionByName(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost")).repartition(tasks).checkpoint()
         before = known.withColumnRenamed("cost", "before")
         cheaper = F.col("before").isNull() | (F.col("cost") < F.col("before") * (1 - ROUNDING))
         if found.join(before, ["src", "dst"], "left").where(cheaper).isEmpty():
@@ -114,11 +116,14 @@ def shortest_distances(legs: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
 
 def shortest_routes(legs: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """:func:`shortest_distances` with ``route``: the nodes of one cheapest chain, both ends included."""
+    ensure_checkpoint_dir(legs.sparkSession)
+    legs = legs.select("src", "dst", "cost").checkpoint()
     costs = shortest_distances(legs, limit)
     # The first leg of a cheapest chain: what is left after it is exactly the rest of the distance.
     rest = costs.select(F.col("src").alias("next"), "dst", F.col("cost").alias("rest"))
     rest = rest.unionByName(costs.select(F.col("dst").alias("next"), "dst", F.lit(0.0).alias("rest")).distinct())
-    first = legs.select("src", F.col("dst").alias("next"), F.col("cost").alias("leg")).join(checked_broadcast(rest, limit), "next")
+    first = legs.select("src", F.col("dst").alias("next"), F.col("cost").alias("leg"))
+    first = first.repartition(legs.sparkSession.sparkContext.defaultParallelism).join(checked_broadcast(rest, limit), "next")
     fits = F.col("leg") + F.col("rest") <= F.col("cost") * (1 + ROUNDING)
     steps = first.join(checked_broadcast(costs, limit), ["src", "dst"]).where(fits).groupBy("src", "dst").agg(F.min("next").alias("next")).checkpoint()
     routes = costs.select("src", "dst", "cost", F.array("src").alias("route"), F.col("src").alias("at"))

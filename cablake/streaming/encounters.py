@@ -125,8 +125,8 @@ def turnarounds(topic: DataFrame, behind: str = "1 day") -> DataFrame:
     A dropoff or pickup counts if its message reached the topic at most two hours
     after it. A dropoff is therefore kept until two hours and ten minutes, a
     pickup until two hours after it, by the topic's clock. ``behind`` is how far a
-    topic partition may lag behind the others. Zones are split by hour of the day, so that a
-    busy one is spread over several tasks.
+    topic partition may lag behind the others. Zones are split by quarter of the day, so
+    that a busy one is spread over several tasks.
     """
     messages = _clocked(topic, behind)
     events = F.array(
@@ -135,9 +135,10 @@ def turnarounds(topic: DataFrame, behind: str = "1 day") -> DataFrame:
     )
     rides = messages.where("valid").select("clock", "timestamp", "partition", "offset", F.inline(events))
     rides = rides.where("timestamp <= time + INTERVAL 2 HOURS")
-    # Pickups up to ten minutes later can lie in the next hour.
-    hours = F.when(F.col("ends"), F.array_distinct(F.array(F.hour("time"), F.expr("hour(time + INTERVAL 10 MINUTES)")))).otherwise(F.array(F.hour("time")))
-    rides = rides.select("clock", "partition", "offset", "ends", "zone", _micros("time").alias("at"), F.explode(hours).alias("hour"))
+    # Pickups up to ten minutes later can lie in the next quarter.
+    quarters = [F.expr(f"hour({time}) div 6") for time in ("time", "time + INTERVAL 10 MINUTES")]
+    quarters = F.when(F.col("ends"), F.array_distinct(F.array(*quarters))).otherwise(F.array(quarters[0]))
+    rides = rides.select("clock", "partition", "offset", "ends", "zone", _micros("time").alias("at"), F.explode(quarters).alias("quarter"))
 
     def match(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = [np.frombuffer(x, _RIDE) for x in state.get] if state.exists else [np.empty(0, _RIDE)] * 2
@@ -172,7 +173,7 @@ def turnarounds(topic: DataFrame, behind: str = "1 day") -> DataFrame:
             }
         )
 
-    grouped = rides.groupBy("zone", "hour")
+    grouped = rides.groupBy("zone", "quarter")
     found = grouped.applyInPandasWithState(match, _PAIRS, "dropoffs binary, pickups binary", "append", GroupStateTimeout.EventTimeTimeout)
     return found.select(
         "dropoff_partition", "dropoff_offset", "pickup_partition", "pickup_offset", "zone",
