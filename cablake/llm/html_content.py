@@ -16,6 +16,7 @@ nothing about it and is passed over: layouts name wrappers after their parts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -58,8 +59,18 @@ FOREIGN_NAMES = frozenset(
     " disqus gdpr modal newsletter notice popup promo promotion recommended related reply replies respond share sharing"
     " social sponsor sponsored subscribe".split()
 )
+# Words that may follow these in the name of such an element. Others name something else: a "share-quote" is a quote.
+PARTS = frozenset(
+    "area bar block body bottom box btn button buttons card cards center container content count counter desktop feed field"
+    " form frame group heading holder icon icons inline inner input item items label large layer left link links list message"
+    " mobile module outer overlay page panel placeholder post posts primary right row secondary section signup slot small strip"
+    " text thread title toggle tools top unit view wrap wrapper zone".split()
+)
 # "has-sidebar" names what an element has, not what it is.
 HAVING = frozenset(("has", "no", "with", "without"))
+_STRUCTURE = PARTS | LAYOUT_NAMES | FOREIGN_NAMES
+# Levels of a path that are told apart; what is nested more deeply counts as part of the element there.
+DEPTH = 200
 # Characters of a short paragraph.
 PARAGRAPH = 100
 CONTAINERS = frozenset(("article", "main"))
@@ -97,12 +108,11 @@ def _signs(tag: str, text: str, number: int) -> frozenset[str] | None:
             return None
         names = () if tag in CONTAINERS else " ".join(attributes.get(x, "") for x in ("class", "id", "role")).lower().split()
         for name in names:
-            before = ""
-            for word in _NAME.finditer(name):
-                if word[0] in LAYOUT_NAMES or word[0] in FOREIGN_NAMES:
-                    if before not in HAVING:
-                        found.add(name[: word.end()])
-                before = word[0]
+            words = list(_NAME.finditer(name))
+            for k, word in enumerate(words):
+                telling = word[0] in LAYOUT_NAMES or word[0] in FOREIGN_NAMES and all(w[0] in _STRUCTURE for w in words[k + 1 :])
+                if telling and (not k or words[k - 1][0] not in HAVING):
+                    found.add(name[: word.end()])
     return frozenset(found)
 
 
@@ -136,6 +146,7 @@ def text_blocks(html: str) -> list[Block]:
     """The blocks of text outside sure boilerplate, in page order."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, frozenset[str] | None]] = []
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     links: list[str] = []
     in_link = False
@@ -146,7 +157,13 @@ def text_blocks(html: str) -> list[Block]:
         links.clear()
         signs = stack[-1][2] if stack else frozenset()
         if text and signs is not None:
-            blocks.append(Block(tuple(x[0] for x in stack), tuple(x[1] for x in stack), text, len(linked), signs))
+            path = stack[: DEPTH - 1] + stack[-1:] if len(stack) > DEPTH else stack
+            blocks.append(Block(tuple(x[0] for x in path), tuple(x[1] for x in path), text, len(linked), signs))
+
+    def close() -> str:
+        tag = stack.pop()[0]
+        opened[tag] -= 1
+        return tag
 
     at = 0
     for n, m in enumerate(_MARKUP.finditer(html)):
@@ -159,20 +176,21 @@ def text_blocks(html: str) -> list[Block]:
             pieces.append(" ")
         signs = _signs(tag, m["attributes"], n) if tag and not m["close"] else frozenset()
         # Inside an inline element that counts, others of its kind count too, so that its end is found.
-        inline = tag in INLINE and signs == frozenset() and all(x[0] != tag for x in stack)
+        inline = tag in INLINE and signs == frozenset() and not opened[tag]
         if tag and tag != "br" and not inline:
             finish()
             if m["close"]:
-                if any(x[0] == tag for x in stack):
-                    while stack.pop()[0] != tag:
+                if opened[tag]:
+                    while close() != tag:
                         pass
             elif tag not in VOID and not m["attributes"].endswith("/"):
                 if stack and stack[-1][0] == "p":
-                    stack.pop()
+                    close()
                 if tag in ALIKE and stack and stack[-1][0] in ALIKE[tag]:
                     while stack and stack[-1][0] in ALIKE[tag]:
-                        stack.pop()
+                        close()
                 around = stack[-1][2] if stack else frozenset()
+                opened[tag] += 1
                 stack.append((tag, n, None if signs is None or around is None else around | signs))
         if tag == "a":
             in_link = not m["close"] and "href" in _attributes(m["attributes"])
@@ -217,6 +235,11 @@ def _with_surroundings(blocks: list[Block], good: np.ndarray, text: np.ndarray,
     for b, element, n in zip(blocks, around, unlinked.tolist()):
         balance[element] = balance.get(element, 0) + 2 * n - len(b.text)
 
+    # What stands between two best blocks, in an element that holds all three, belongs to them.
+    at = np.flatnonzero(good & text)
+    after = np.searchsorted(at, np.arange(len(blocks)))
+    shared = [_part(blocks[a]) & _part(blocks[b]) for a, b in zip(at, at[1:])]
+
     kept = [False] * len(blocks)
     # By level of heading, whether text and whether links follow before the next heading of that level or above.
     text_follows, links_follow = [False] * 7, [False] * 7
@@ -224,6 +247,8 @@ def _with_surroundings(blocks: list[Block], good: np.ndarray, text: np.ndarray,
         b = blocks[k]
         nearest = _nearest_container(b)
         inside = nearest in containers if nearest is not None else -1 in containers or not containers.isdisjoint(b.elements)
+        if nearest is None and not inside and 0 < after[k] < len(at):
+            inside = not shared[after[k] - 1].isdisjoint(b.elements)
         level = HEADINGS.get(b.path[-1]) if b.path else None
         if level:
             kept[k] = text_follows[level] or not links_follow[level] if inside else text_follows[level] and around[k] in above
@@ -235,6 +260,11 @@ def _with_surroundings(blocks: list[Block], good: np.ndarray, text: np.ndarray,
     return kept
 
 
+def _part(block: Block) -> frozenset[int]:
+    """The elements around a block, less those that hold the whole page."""
+    return frozenset(e for tag, e in zip(block.path, block.elements) if tag not in ("html", "body"))
+
+
 def _nearest_container(block: Block) -> int | None:
     """The innermost article or main element around a block."""
     return next((e for tag, e in zip(reversed(block.path), reversed(block.elements)) if tag in CONTAINERS), None)

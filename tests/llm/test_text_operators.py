@@ -158,6 +158,19 @@ def test_main_text():
 STORY = ["The river rose in the night, and by dawn the lower town stood under water; nobody had slept.", "Boats went from door to door, while the bells rang. Help came late, but it came."]
 
 
+def test_main_text_in_columns_and_under_misleading_names():
+    first, last = "The river rose by two metres, and the old bridge was closed.", "By noon, the water fell again, and people came back."
+    columns = f"<div class=row><div><p>{first}</p></div><div><ul><li>sand bags<li>pumps</ul></div><div><p>{last}</p></div></div>"
+    assert html_content.main_text(f"<body><div><a href=/>Home</a></div>{columns}</body>") == f"{first} sand bags pumps {last}"
+    named = f'<article><p>{first}</p><div class="share-quote">We were lucky.</div><p class="notice-period">It took a day.</p><p>{last}</p><div class="share-buttons">Tell a friend</div></article>'
+    assert html_content.main_text(named) == f"{first} We were lucky. It took a day. {last}"
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    page = "<div>a, b." * 10_000
+    assert html_content.main_text(page).count("a, b.") == 10_000
+
+
 def test_main_text_outside_of_article_cards():
     cards = "".join(f"<article><h3>Card {k}</h3><p>Short teaser {k}.</p></article>" for k in range(5))
     paragraphs = "".join(f"<p>{x}</p>" for x in STORY)
