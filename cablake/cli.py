@@ -8,6 +8,8 @@ Examples::
     python -m cablake.cli raw-to-parquet --tables /data/landed --lake /data/lake
     python -m cablake.cli backfill --tables /data/landed --lake /data/lake --service green --year 2020 --months 1 2
     python -m cablake.cli ingest --tables /data/landed --table trips.yellow_trip_data --month 2021-01 --rejects /data/bad
+    python -m cablake.cli load-files --folder /data/incoming --lake /data/lake
+    python -m cablake.cli load-zones --file taxi+_zone_lookup.csv --table trips.zones
     python -m cablake.cli publish --tables /data/landed --topic-folder /data/topics/rides --rejects /data/unsent
     python -m cablake.cli decode --topic-folder /data/topics/rides --work /data/streams/decoded
     python -m cablake.cli vendor-counts --topic-folder /data/topics/rides --work /data/streams/vendors
@@ -28,6 +30,11 @@ def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"cablake-{name}").getOrCreate()
 
 
+def _pairs(options: list[str]) -> dict[str, str]:
+    """KEY=VALUE arguments as a dictionary."""
+    return dict(o.split("=", 1) for o in options)
+
+
 def _keep_rejects(rejects: DataFrame, path: str | None) -> None:
     """Add rejected lines to ``path``, when one is given."""
     if path:
@@ -39,7 +46,7 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     from cablake.streaming.rides import kafka_source, topic_folder_source
 
     if args.bootstrap_servers:
-        return kafka_source(spark, args.bootstrap_servers, args.topic)
+        return kafka_source(spark, args.bootstrap_servers, args.topic, **_pairs(args.kafka_option))
     return topic_folder_source(spark, args.topic_folder)
 
 
@@ -89,22 +96,35 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--append", action="store_true", help="append trips that had passengers instead of replacing the table")
     p.add_argument("--rejects", help="folder for lines that cannot be loaded")
 
+    p = sub.add_parser("load-files", help="newly arrived .csv.gz trip files to the lake, each once")
+    p.add_argument("--folder", required=True, help="folder with raw/SERVICE/...")
+    p.add_argument("--lake", required=True, help="folder for trips, rejected lines, the report and the checkpoint")
+
+    p = sub.add_parser("load-zones", help="a zone lookup CSV file to a SQL table, replacing it")
+    p.add_argument("--file", required=True)
+    p.add_argument("--table", required=True)
+    p.add_argument("--url", help="JDBC address of an external database; without it the table is in the catalog")
+    p.add_argument("--property", action="append", default=[], help="KEY=VALUE connection properties for --url")
+
     p = sub.add_parser("publish", help="raw yellow trips to the ride topic")
     p.add_argument("--tables", required=True, help="folder with trip_file_lines")
     p.add_argument("--topic-folder")
     p.add_argument("--bootstrap-servers")
+    p.add_argument("--kafka-option", action="append", default=[], help="KEY=VALUE Kafka settings, such as logins")
     p.add_argument("--topic", default="rides")
     p.add_argument("--rejects", help="folder for lines that cannot be sent")
 
     p = sub.add_parser("decode", help="what is new on the ride topic to typed rides, bad messages set aside")
     p.add_argument("--topic-folder")
     p.add_argument("--bootstrap-servers")
+    p.add_argument("--kafka-option", action="append", default=[], help="KEY=VALUE Kafka settings, such as logins")
     p.add_argument("--topic", default="rides")
     p.add_argument("--work", required=True, help="folder for the rides, the bad messages and the checkpoint")
 
     p = sub.add_parser("vendor-counts", help="running ride count per vendor, printed every 10 s")
     p.add_argument("--topic-folder")
     p.add_argument("--bootstrap-servers")
+    p.add_argument("--kafka-option", action="append", default=[], help="KEY=VALUE Kafka settings, such as logins")
     p.add_argument("--topic", default="rides")
     p.add_argument("--work", required=True, help="checkpoint folder")
 
@@ -114,7 +134,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "monthly-revenue":
         from cablake.plans.reports import run_monthly_revenue_report
 
-        options = dict(o.split("=", 1) for o in args.option)
+        options = _pairs(args.option)
         run_monthly_revenue_report(
             spark, args.input_green, args.input_yellow, args.output, args.table, args.table_format, options
         )
@@ -166,16 +186,28 @@ def main(argv: list[str] | None = None) -> int:
         from cablake.sources.tables import file_lines
 
         year, month = (int(x) for x in args.month.split("-"))
-        target = SqlTarget(args.table, args.url, dict(o.split("=", 1) for o in args.property))
+        target = SqlTarget(args.table, args.url, _pairs(args.property))
         load = clean_and_append if args.append else load_month_replace
         result = load(file_lines(spark, args.tables), SERVICES[args.service], [(year, month)], target)
         _keep_rejects(result.rejects, args.rejects)
+    elif args.command == "load-files":
+        from cablake.plans.new_files import load_arrived
+
+        load_arrived(spark, args.folder, args.lake).orderBy("file_path").show(1000, truncate=False)
+    elif args.command == "load-zones":
+        from cablake.plans.ingest import SqlTarget
+        from cablake.schemas import ZONES
+        from cablake.sources.files import csv_typed
+
+        target, zone_df = SqlTarget(args.table, args.url, _pairs(args.property)), csv_typed(spark, args.file, ZONES)
+        target.create_empty(zone_df)
+        target.append(zone_df)
     elif args.command == "publish":
         from cablake.sources.tables import file_lines
         from cablake.streaming.publish import publish, ride_messages_from_lines
 
         out = ride_messages_from_lines(file_lines(spark, args.tables))
-        publish(out.messages, args.topic_folder, args.bootstrap_servers, args.topic)
+        publish(out.messages, args.topic_folder, args.bootstrap_servers, args.topic, _pairs(args.kafka_option))
         _keep_rejects(out.rejects, args.rejects)
     elif args.command == "decode":
         from cablake.streaming.rides import StreamRun, run_available, start_decode

@@ -45,13 +45,19 @@ def publish(
     topic_folder: str | None = None,
     bootstrap_servers: str | None = None,
     topic: str = "rides",
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Send messages to Kafka, or append them to a topic folder."""
+    """Send messages to Kafka, or append them to a topic folder.
+
+    ``options`` are further Kafka settings, such as ``kafka.security.protocol``
+    and ``kafka.sasl.jaas.config`` for a broker that asks for a login.
+    """
     if bootstrap_servers:
         (
             messages.write.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("topic", topic)
+            .options(**options or {})
             .save()
         )
     elif topic_folder:

@@ -59,3 +59,21 @@ def test_publish_and_decode_commands(spark, tiny_dir, tmp_path):
         assert cli.main(["decode", "--topic-folder", topic, "--work", work]) == 0
     assert len(glob.glob(work + "/**/valid", recursive=True)) == 1
     assert spark.read.parquet(glob.glob(work + "/**/valid", recursive=True)[0]).count() == sent
+
+
+def test_load_zones_and_files(spark, tmp_path, capsys):
+    import gzip
+
+    from cablake.schemas import GREEN
+
+    zones = tmp_path / "zones.csv"
+    zones.write_text('"LocationID","Borough","Zone","service_zone"\n1,"EWR","Newark Airport","EWR"\n264,"Unknown","NV","N/A"\n')
+    spark.sql("DROP TABLE IF EXISTS cli_zones")
+    for _ in range(2):
+        assert cli.main(["load-zones", "--file", str(zones), "--table", "cli_zones"]) == 0
+    assert [tuple(r) for r in spark.table("cli_zones").orderBy("LocationID").collect()] == [(1, "EWR", "Newark Airport", "EWR"), (264, "Unknown", "NV", "N/A")]
+    spark.sql("DROP TABLE cli_zones")
+    (tmp_path / "in/raw/green").mkdir(parents=True)
+    (tmp_path / "in/raw/green/a.csv.gz").write_bytes(gzip.compress((GREEN.header + "\n").encode()))
+    assert cli.main(["load-files", "--folder", str(tmp_path / "in"), "--lake", str(tmp_path / "lake")]) == 0
+    assert "raw/green/a.csv" in capsys.readouterr().out
