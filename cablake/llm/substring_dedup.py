@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 SLICE_BYTES = 4_000_000
 # Bytes of text whose windows are compared in one group.
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 2_000_000
 ANCHOR_WORDS = 4
 # One document in SAMPLED is searched for frequent sequences; those in FREQUENT of them or more count, MOST at most.
 SAMPLED, FREQUENT, MOST = 2000, 10, 1_000_000
