@@ -121,6 +121,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--topic", default="rides")
     p.add_argument("--work", required=True, help="folder for the rides, the bad messages and the checkpoint")
 
+    p = sub.add_parser("ride-fact", help="what is new on the ride topic to a fact table by pickup date, with zone names")
+    p.add_argument("--topic-folder")
+    p.add_argument("--bootstrap-servers")
+    p.add_argument("--kafka-option", action="append", default=[], help="KEY=VALUE Kafka settings, such as logins")
+    p.add_argument("--topic", default="rides")
+    p.add_argument("--tables", required=True, help="folder with taxi_zones")
+    p.add_argument("--work", required=True, help="folder for the fact, the bad messages and the checkpoint")
+
     p = sub.add_parser("vendor-counts", help="running ride count per vendor, printed every 10 s")
     p.add_argument("--topic-folder")
     p.add_argument("--bootstrap-servers")
@@ -213,6 +221,14 @@ def main(argv: list[str] | None = None) -> int:
         from cablake.streaming.rides import StreamRun, run_available, start_decode
 
         run_available(start_decode(_topic(spark, args), StreamRun.under(args.work)))
+    elif args.command == "ride-fact":
+        from cablake.plans.warehouse import typed_zones
+        from cablake.sources.tables import zones
+        from cablake.streaming.ride_fact import start_ride_fact
+        from cablake.streaming.rides import StreamRun, run_available
+
+        lookup = typed_zones(zones(spark, args.tables))
+        run_available(start_ride_fact(_topic(spark, args), lookup, StreamRun.under(args.work)))
     elif args.command == "vendor-counts":
         from cablake.streaming.rides import start_vendor_snapshots
 

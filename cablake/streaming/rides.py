@@ -179,7 +179,7 @@ def _start_running(agg: DataFrame, run: StreamRun, available_now: bool) -> Strea
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run.output}/state/batch_id={batch_id}")
 
-    return _start_batches(agg, write, run, available_now, "complete")
+    return start_batches(agg, write, run, available_now, "complete")
 
 
 def vendor_counts(topic: DataFrame) -> DataFrame:
@@ -264,10 +264,10 @@ def start_hourly_zone_counts(topic: DataFrame, run: StreamRun, available_now: bo
         finally:
             rides.unpersist()
 
-    return _start_batches(topic, write, run, available_now)
+    return start_batches(topic, write, run, available_now)
 
 
-def _start_batches(
+def start_batches(
     topic: DataFrame, write: Callable[[DataFrame, int], None], run: StreamRun, available_now: bool, mode: str = "append"
 ) -> StreamingQuery:
     w = topic.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", run.checkpoint)
@@ -302,7 +302,7 @@ def start_vendor_windows(topic: DataFrame, run: StreamRun, available_now: bool =
         counts = rides.groupBy("window_start", "vendor_id").agg(F.count(F.lit(1)).alias("rides"))
         counts.write.mode("overwrite").parquet(f"{run.output}/windows/batch_id={batch_id}")
 
-    return _start_batches(topic, write, run, available_now)
+    return start_batches(topic, write, run, available_now)
 
 
 def stream_vendor_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +370,7 @@ def start_message_log(topic: DataFrame, run: StreamRun, available_now: bool = Tr
         log = batch.select("partition", "offset", "key", "value", "timestamp", F.sha2("value", 256).alias("digest"))
         log.write.mode("overwrite").parquet(f"{run.output}/log/batch_id={batch_id}")
 
-    return _start_batches(topic, write, run, available_now)
+    return start_batches(topic, write, run, available_now)
 
 
 def without_resends(log: DataFrame) -> DataFrame:
@@ -381,12 +381,16 @@ def without_resends(log: DataFrame) -> DataFrame:
     any order when partitions advance unevenly, so this is decided on the log
     and not while it is read.
     """
-    copies = Window.partitionBy("key", "digest").orderBy("timestamp", "partition", "offset")
-    before = F.lag("timestamp").over(copies)
     # Only the digests are shuffled here; re-sends are few, so that the values mostly stay where they are.
-    narrow = log.select("partition", "offset", "key", "digest", "timestamp").withColumn("__before", before)
-    resent = narrow.where(F.col("timestamp") <= F.col("__before") + F.expr(RESEND_WINDOW)).select("partition", "offset")
-    return log.join(resent, ["partition", "offset"], "left_anti").select("partition", "offset", "key", "value")
+    return log.join(resent(log), ["partition", "offset"], "left_anti").select("partition", "offset", "key", "value")
+
+
+def resent(log: DataFrame, *columns: str) -> DataFrame:
+    """(partition, offset) of the re-sends among messages with ``key``, ``digest`` and ``timestamp``, and further ``columns``."""
+    copies = Window.partitionBy("key", "digest").orderBy("timestamp", "partition", "offset")
+    narrow = log.select("partition", "offset", "key", "digest", "timestamp", *columns)
+    narrow = narrow.withColumn("__before", F.lag("timestamp").over(copies))
+    return narrow.where(F.col("timestamp") <= F.col("__before") + F.expr(RESEND_WINDOW)).select("partition", "offset", *columns)
 
 
 def ride_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
