@@ -29,6 +29,8 @@ from cablake.llm.components import connected_components, spanning_links
 from cablake.llm.workspace import Workspace
 
 BLOCK_ROWS = 4096
+# Vectors compared with all centroids at a time.
+PLACED_ROWS = 1024
 
 
 def near_duplicates(
@@ -130,8 +132,8 @@ def _fit(packed: DataFrame, cells: int, kind: str, share: float, steps: int) ->
         def sums(frames: Iterator[pd.DataFrame], centroids: np.ndarray = centroids) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(centroids)
             for frame in frames:
-                if len(frame):
-                    unit = _units(frame.packed, kind)
+                for k in range(0, len(frame), PLACED_ROWS):
+                    unit = _units(frame.packed[k : k + PLACED_ROWS], kind)
                     np.add.at(total, (unit @ centroids.T).argmax(1), unit)
             cell, axis = np.indices(total.shape).reshape(2, -1)
             yield pd.DataFrame({"cell": cell, "axis": axis, "value": total.ravel()})
@@ -149,18 +151,23 @@ def _compare(packed: DataFrame, centroids: np.ndarray, threshold: float, kind: s
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) / 2 + 1e-9
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2) if len(centroids) > 1 else np.zeros((1, 1))
+        # Distances between centroids from their products; the rounding of these is well below the margin.
+        apart = np.sqrt(np.maximum(0, 2 - 2 * (centroids @ centroids.T)))
         for frame in frames:
             if not len(frame):
                 continue
             if len(centroids) == 1:
                 yield frame.assign(home=0, guest_in=[[]] * len(frame))
                 continue
-            near = _units(frame.packed, kind) @ centroids.T
-            home = near.argmax(1)
-            border = near.max(1, keepdims=True) - near <= reach * apart[home]
-            border[np.arange(len(frame)), home] = False
-            yield frame.assign(home=home, guest_in=[np.flatnonzero(x) for x in border])
+            homes, guests = [], []
+            for k in range(0, len(frame), PLACED_ROWS):
+                near = _units(frame.packed[k : k + PLACED_ROWS], kind) @ centroids.T
+                home = near.argmax(1)
+                border = near.max(1, keepdims=True) - near <= reach * apart[home] + 1e-7
+                border[np.arange(len(home)), home] = False
+                homes.append(home)
+                guests += [np.flatnonzero(x) for x in border]
+            yield frame.assign(home=np.concatenate(homes), guest_in=guests)
 
     placed = work.save(packed.mapInPandas(place, "key long, n long, packed binary, home int, guest_in array<int>"))
     here = placed.withColumn("cell", F.explode(F.concat(F.array("home"), "guest_in")))

@@ -10,6 +10,7 @@ word of a batch is measured once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cablake.llm.slices import in_slices
@@ -25,6 +26,10 @@ from cablake.llm.slices import in_slices
 # Bytes of a gram: the longest context and the byte that follows.
 GRAM = 5
 UNDETERMINED = "und"
+# Letters after which a run without spaces is cut, and bytes of words measured at a time.
+LONGEST_WORD = 500
+MEASURED_BYTES = 1 << 20
+_LONG_WORD = re.compile(rf"[^ ]{{{LONGEST_WORD}}}(?=[^ ])")
 
 
 @dataclass
@@ -71,10 +76,16 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Lower-cased runs of letters and the marks behind them: where each text's begin, their indices, and the distinct ones."""
+    """Lower-cased runs of letters and the marks behind them: where each text's begin, their indices, and the distinct ones.
+
+    Runs of more than ``LONGEST_WORD`` letters are cut into words of that length.
+    """
     clean = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     clean = pc.ascii_trim(pc.replace_substring_regex(clean, r"(^\p{M}+|[^\p{L}\p{M}]+\p{M}*)+", " "), " ")
     pieces = pc.split_pattern(clean, " ")
+    if (pc.max(pc.binary_length(pieces.flatten())).as_py() or 0) > LONGEST_WORD:
+        clean = [_LONG_WORD.sub(r"\g<0> ", text) for text in clean.to_pylist()]
+        pieces = pc.split_pattern(pa.array(clean, pa.large_string()), " ")
     words = pieces.flatten().dictionary_encode()
     return pieces.offsets.to_numpy(), words.indices.to_numpy(), words.dictionary.to_pylist()
 
@@ -94,14 +105,18 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams, spaces[:-1]
 
 
-def fit(docs: DataFrame, fit_docs: int = 1000, text_col: str = "text", lang_col: str = "lang") -> dict[str, ContextTree]:
+def fit(
+    docs: DataFrame, fit_docs: int = 1000, text_col: str = "text", lang_col: str = "lang", most_grams: int = 2_000_000
+) -> dict[str, ContextTree]:
     """Context trees by language, from about ``fit_docs`` documents of each, picked by hash.
 
     Copies of a picked text count once. Rows without a language are not used. The grams of the picked documents are
-    counted by Spark; their sums, bounded by the sample, reach the driver.
+    counted by Spark; their sums reach the driver, the most frequent ``most_grams`` at most,
+    in equal parts for all languages: this bounds the trees, which every task holds.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     share = rows.groupBy("lang").agg((F.lit(fit_docs) / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
+    share = docs.sparkSession.createDataFrame(share.collect(), share.schema)  # one row for each language
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     picked = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text").distinct()
 
@@ -114,7 +129,10 @@ def fit(docs: DataFrame, fit_docs: int = 1000, text_col: str = "text", lang_col:
                 seen, at = np.unique(grams, return_inverse=True)
                 yield pd.DataFrame({"lang": lang, "gram": seen.astype(np.int64), "n": np.bincount(at, times).astype(np.int64)})
 
-    sums = picked.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    sums = picked.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    part = F.floor(F.lit(most_grams) / F.greatest(F.lit(1), F.lit(share.count())))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    sums = sums.withColumn("rank", rank).where(F.col("rank") <= part).drop("rank").toPandas()
     return {
         lang: ContextTree.from_counts(x.gram.to_numpy(np.uint64), x.n.to_numpy()) for lang, x in sums.groupby("lang")
     }
@@ -130,11 +148,18 @@ def identify(text: Column, trees: dict[str, ContextTree]) -> Column:
     names = sorted(trees)
     shared = SparkSession.active().sparkContext.broadcast([trees[name] for name in names])
 
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        edges, index, words = split_words(pa.array(texts, pa.large_string()))
+    def measure_words(words: list[str]) -> np.ndarray:
+        """Code length of each word by language."""
         grams, starts = word_grams(words)
         distinct, at = np.unique(grams, return_inverse=True)
-        bits = np.stack([np.add.reduceat(tree.bits(distinct)[at], starts) for tree in shared.value])
+        return np.stack([np.add.reduceat(tree.bits(distinct)[at], starts) for tree in shared.value])
+
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        edges, index, words = split_words(pa.array(texts, pa.large_string()))
+        sizes = np.cumsum([len(w) for w in words])
+        cuts = np.flatnonzero(np.diff(sizes // MEASURED_BYTES)) + 1
+        parts = [words[a:b] for a, b in zip([0, *cuts], [*cuts, len(words)])]
+        bits = np.concatenate([measure_words(part) for part in parts], axis=1)
         total = np.stack([np.add.reduceat(b[index], edges[:-1]) for b in bits])
         best = total.argmin(0)
         score = 1 / np.exp2(total.min(0) - total).sum(0)

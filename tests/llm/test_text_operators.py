@@ -306,3 +306,21 @@ def test_related_licenses_are_told_apart():
         "CC0-1.0": "To the extent possible under law, Ann Person has waived all copyright and related or neighboring rights to Foo.",
     }
     assert {name: [x.license for x in finder.find(text)] for name, text in cases.items()} == {name: [name] for name in cases}
+
+
+def test_many_languages_share_the_room_for_grams(spark):
+    # Made-up languages: each writes with eight letters of its own.
+    alphabets = {f"l{k:03}": [chr(0x4E00 + 8 * k + j) for j in range(8)] for k in range(150)}
+    rng = np.random.default_rng(5)
+    rows = [(lang, "".join(rng.choice([*letters, " "], 300))) for lang, letters in alphabets.items() for _ in range(4)]
+    trees = language_id.fit(spark.createDataFrame(rows, "lang string, text string"), most_grams=15_000)
+    assert len(trees) == 150 and all(len(tree.grams[4][0]) <= 100 for tree in trees.values())
+    texts = [(lang, "".join(rng.choice(letters, 50))) for lang, letters in alphabets.items()]
+    found = spark.createDataFrame(texts, "lang string, text string").select("lang", language_id.identify(F.col("text"), trees).alias("p"))
+    assert all(r.lang == r.p.lang for r in found.collect())
+
+
+def test_long_runs_of_letters_are_cut():
+    long = "ab" * 1_000
+    edges, index, words = language_id.split_words(pa.array([f"x {long}", "y", long[:500]]))
+    assert edges.tolist() == [0, 5, 6, 7] and "".join(words[k] for k in index[1:5]) == long
