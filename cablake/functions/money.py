@@ -3,7 +3,7 @@
 A sum of doubles depends on the order rows are added, which differs between
 runs and partitionings. These helpers sum in fixed point instead: each value
 is rounded to a whole number of micro-units (1e-6), split into whole units
-and a remainder, and both parts are summed as 64-bit integers. Integer sums
+and a remainder, and both parts are summed as whole numbers. Such sums
 are exact in any order, run at nearly the speed of a double sum (far faster
 than a wide decimal sum), and cannot overflow for any realistic group: the
 remainder sum grows by less than 1e6 per row.
@@ -12,7 +12,7 @@ The two sums are combined into a double only once per group, with the same
 two IEEE operations everywhere, so every engine gets the same bits.
 
 Values that fixed point cannot hold (finer than a micro-unit, a trillion or
-more, infinite or not a number) are summed as plain doubles and added at the end.
+more, infinite or not a number) are added to the whole units as they are.
 """
 
 from __future__ import annotations
@@ -28,22 +28,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parts(c: Column) -> tuple[Column, Column]:
-    units = F.rint(c * F.lit(MICRO))
-    whole = F.floor(units / F.lit(MICRO))
-    frac = (units - whole * F.lit(MICRO)).cast("long")
-    return whole, frac
-
-
 def exact_sum(c: Column | str) -> Column:
     """Sum skipping NULL, exact at micro-unit grain, as double; NULL when no value is present."""
     c = _col(c).cast("double")
-    units = c * F.lit(MICRO)
-    fixed = (F.abs(c) < LARGEST) & (F.abs(units - F.rint(units)) < 1e-3)
-    whole, frac = _parts(F.when(fixed, c))
-    exact = F.sum(whole).cast("double") + F.sum(frac).cast("double") / F.lit(MICRO)
-    rest = F.sum(F.when(~fixed, c))
-    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
+    units = F.rint(c * F.lit(MICRO))
+    fixed = (F.abs(c) < LARGEST) & (F.abs(c * F.lit(MICRO) - units) < 1e-3)
+    whole = F.floor(units / F.lit(MICRO)).cast("double")
+    frac = (units - whole * F.lit(MICRO)).cast("long")
+    # Whole units are whole numbers in double precision too, so their sum is exact up to 2^53.
+    total = F.sum(F.when(fixed, whole).otherwise(c))
+    return total + F.sum(F.when(fixed, frac).otherwise(F.lit(0))).cast("double") / F.lit(MICRO)
 
 
 def exact_mean(c: Column | str) -> Column:

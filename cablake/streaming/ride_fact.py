@@ -10,7 +10,7 @@ batch is compared with the rides that arrived within an hour of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,36 +46,41 @@ def start_ride_fact(topic: DataFrame, lookup: DataFrame, run: rides.StreamRun, a
         try:
             bad = decoded.where("NOT valid").select("partition", "offset", "key", "value", "timestamp")
             bad.write.mode("overwrite").parquet(f"{run.output}/quarantine/batch_id={batch_id}")
-            kept = between_known_zones(decoded.where("valid"), lookup).select(
-                "partition", "offset", *RIDE_COLUMNS, *ZONE_COLUMNS,
-                "key", "timestamp", F.sha2("value", 256).alias("digest"),
-                F.to_date("tpep_pickup_datetime").alias("pickup_date"), F.lit(batch_id).alias("batch_id"),
-            )
-            writer = kept.hint("rebalance", "pickup_date").write.partitionBy("pickup_date", "batch_id").mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{run.output}/rides")
+            kept = between_known_zones(decoded.where("valid"), lookup).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+            fact = kept.select("partition", "offset", *RIDE_COLUMNS, *ZONE_COLUMNS, "pickup_date").hint("rebalance", "pickup_date")
+            fact.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{run.output}/rides/batch_id={batch_id}")
+            log = kept.select("partition", "offset", "key", "timestamp", F.sha2("value", 256).alias("digest"), "pickup_date")
+            log = log.withColumns({"arrived_in": _month("timestamp"), "batch_id": F.lit(batch_id)}).hint("rebalance", "arrived_in")
+            writer = log.write.mode("overwrite").partitionBy("arrived_in", "batch_id")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{run.output}/arrivals")
         finally:
             decoded.unpersist()
-        resends = _resends(rides.read_batches(batch.sparkSession, f"{run.output}/rides", _LOG_SCHEMA, keep_id=True), batch_id)
-        if resends is not None:
-            resends.write.mode("overwrite").parquet(f"{run.output}/resends/batch_id={batch_id}")
+        _note_resends(batch.sparkSession, run.output, batch_id)
 
     return rides.start_batches(topic, write, run, available_now)
 
 
-_LOG_SCHEMA = f"{_FACT_SCHEMA}, key string, timestamp timestamp_ntz, digest string, batch_id int"
+def _month(time: Column | str) -> Column:
+    return F.date_format(time, "yyyy-MM")
 
 
-def _resends(log: DataFrame, batch_id: int) -> DataFrame | None:
-    """Rides known to be re-sends since the batch: its own and those of which it brought an earlier copy."""
-    new = log.where(F.col("batch_id") == batch_id)
-    # As text, so that timestamps with and without a time zone are treated alike.
-    first, last = new.agg(F.min("timestamp").cast("string"), F.max("timestamp").cast("string")).first()
-    if first is None:
-        return None
-    kind, hour = log.schema["timestamp"].dataType, F.expr(rides.RESEND_WINDOW)
-    near = log.where(F.col("timestamp").between(F.lit(first).cast(kind) - hour, F.lit(last).cast(kind) + hour))
-    copies = near.join(new.select("pickup_date", "digest").distinct(), ["pickup_date", "digest"], "left_semi")
-    return rides.resent(copies, "pickup_date")
+def _note_resends(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Write the re-sends known since the batch: its own, and those of which it brought an earlier copy.
+
+    Of earlier batches, only rides that arrived in the same months and within an hour of the batch's are read.
+    """
+    hour = F.expr(rides.RESEND_WINDOW)
+    new = rides.read_batches(spark, f"{output}/arrivals/arrived_in=*/batch_id={batch_id}", "timestamp timestamp_ntz")
+    reach = F.explode(F.array(F.col("timestamp") - hour, F.col("timestamp") + hour)).alias("reach")
+    # One row for each month.
+    months = new.select(reach).groupBy(_month("reach").alias("month")).agg(F.min("reach").cast("string"), F.max("reach").cast("string")).collect()
+    if not months:
+        return
+    log = spark.read.option("basePath", f"{output}/arrivals").parquet(f"{output}/arrivals/arrived_in={{{','.join(m[0] for m in months)}}}")
+    first, last = (F.lit(x).cast(log.schema["timestamp"].dataType) for x in (min(m[1] for m in months), max(m[2] for m in months)))
+    copies = log.where(F.col("timestamp").between(first, last))
+    copies = copies.join(log.where(F.col("batch_id") == batch_id).select("digest").distinct(), "digest", "left_semi")
+    rides.resent(copies, "pickup_date").write.mode("overwrite").parquet(f"{output}/resends/batch_id={batch_id}")
 
 
 def ride_fact(spark: SparkSession, run: rides.StreamRun) -> DataFrame:
