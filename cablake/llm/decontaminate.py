@@ -55,7 +55,9 @@ def simhash(hashes: str) -> Column:
 
 def _numbered(hashes: str) -> Column:
     """Hashes made distinct by how often they came before, so that set operations count repeats."""
-    return F.expr(f"transform({hashes}, (h, k) -> xxhash64(h, size(filter(slice({hashes}, 1, k), x -> x = h))))")
+    repeats = f"transform({hashes}, (h, k) -> xxhash64(h, size(filter(slice({hashes}, 1, k), x -> x = h))))"
+    # Few texts repeat a shingle; without repeats there is nothing to count.
+    return F.expr(f"if(size(array_distinct({hashes})) = size({hashes}), transform({hashes}, h -> xxhash64(h, 0)), {repeats})")
 
 
 def _block(fingerprint: Column, low: int, width: int) -> Column:

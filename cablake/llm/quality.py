@@ -71,7 +71,10 @@ class Words:
 
 
 def measures(texts: pd.Series) -> pd.DataFrame:
-    """The value of each heuristic's measure for each text."""
+    """The value of each heuristic's measure for each text.
+
+    ``same_words`` is 0 for texts under 20 words: so few words say nothing about variety.
+    """
     words = Words.of(texts)
     kinds = [w.translate(_KINDS) for w in words.distinct]
 
@@ -122,7 +125,10 @@ def junk_probabilities(patterns: np.ndarray, counts: np.ndarray, steps: int = 20
 
 
 def _features(words: Words) -> np.ndarray:
-    """Bucket of each word: the hash of its shape, and whether it repeats the word before it."""
+    """Bucket of each word: the hash of its shape, and whether it repeats the word before it.
+
+    A shape is the word's kinds of characters without runs, of which the first eight count: "Ab12-cd" is "Aa0.a".
+    """
     shape = np.array([zlib.crc32(_RUNS.sub(rb"\1", w.translate(_KINDS))[:8]) for w in words.distinct])
     return (shape[words.index] + 7919 * words.repeated()) % BUCKETS
 
