@@ -11,7 +11,7 @@ found.
 
 **Encoding.** Byte-level vocabularies never merge across a space that is
 followed by a visible character, so a text's words can be encoded apart. Each
-distinct word of a batch is encoded once.
+distinct word of a batch is encoded once, in one text with many others.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ LANES, STEPS = 64, 512
 LOW = np.uint64(1 << 31)
 SEGMENT_TOKENS = 1 << 21
 REMEMBERED_WORDS = 300_000
+# Distinct words given to the tokenizer as one text.
+JOINED_WORDS = 256
+IDS = pa.large_list(pa.uint32())
 
 SEGMENT_SCHEMA = (
     "part int, segment int, part_start long, doc_ids array<long>, doc_tokens array<int>, n_tokens long, steps int, "
@@ -45,11 +48,6 @@ SEGMENT_SCHEMA = (
 )
 
 
-# How byte-level vocabularies write bytes: visible Latin-1 characters as themselves, the others from code point 256 on.
-_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
-
-
 class WordEncoder:
     """Encodes texts with a byte-level BPE file, each distinct word once."""
 
@@ -58,39 +56,45 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.model = self.tokenizer.model
-        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
-        self.known: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes | None:
-        """Ids of a space and a word, if that is letters with at most a comma or stop behind.
-
-        The letters and the space before them always are one piece to the vocabulary, so its merges apply at once.
+        # Byte-level vocabularies write each byte as one character, so a token's length is the bytes it stands for.
+        known = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(known.values()) + 1, np.int64)
+        self.n_bytes[list(known.values())] = [len(token) for token in known]
+        self.words = pa.array([], pa.large_string())
+        self.coded = pa.array([], IDS)
+
+    def _encode(self, texts: list[str]) -> pa.Array:
+        """Ids of each text. A batch is one text, as more would start threads that compete with other tasks."""
+        found = [array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids) for text in texts]
+        return _lists(np.frombuffer(b"".join(found), "<u4"), np.array([len(x) for x in found], np.int64))
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        """Ids of each word with a space before it, from texts of many words.
+
+        The ids are told apart by the bytes they stand for. Where a word does not end with an id, each is encoded alone.
         """
-        mark = word[-1] if word[-1:] in (".", ",") else ""
-        letters = word[:-1] if mark else word
-        if not letters.isalpha():
-            return None
-        piece = (" " + letters).encode().decode("latin-1").translate(_BYTES)
-        return array("I", [token.id for token in self.model.tokenize(piece)] + self.marks[mark]).tobytes()
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = []
-        for k in range(0, len(texts), 4096):
-            for x in self.tokenizer.encode_batch_fast(texts[k : k + 4096], add_special_tokens=False):
-                found.append(array("I", x.ids).tobytes())
+        texts = words.to_pylist()
+        ids = self._encode([" " + " ".join(texts[k : k + JOINED_WORDS]) for k in range(0, len(texts), JOINED_WORDS)]).flatten()
+        upto = np.cumsum(self.n_bytes[ids.to_numpy()])
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        stops = np.searchsorted(upto, ends, "right")
+        if (np.append(0, upto)[stops] != ends).any() or (upto[-1:] != ends[-1:]).any():
+            return self._encode([" " + word for word in texts])
+        return _lists(ids.to_numpy(), np.diff(stops, prepend=0))
+
+    def _words(self, words: pa.Array, counts: np.ndarray) -> pa.Array:
+        """Ids of each distinct word with a space before it; those that occur more than once are remembered."""
+        at = pc.index_in(words, value_set=self.words)
+        new = np.flatnonzero(at.is_null().to_numpy(zero_copy_only=False))
+        coded = self._joined(words.take(pa.array(new)))
+        at = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        at[new] = len(self.words) + np.arange(len(new))
+        found = pa.concat_arrays([self.coded, coded]).take(pa.array(at))
+        keep = pa.array(new[counts[new] > 1][: REMEMBERED_WORDS - len(self.words)])
+        self.words = pa.concat_arrays([self.words, words.take(keep)])
+        self.coded = pa.concat_arrays([self.coded, found.take(keep)])
         return found
 
-    def _words(self, words: list[str], counts: np.ndarray) -> list[bytes]:
-        """Ids of each word with a space before it."""
-        coded = [self.known.get(w) or self._word(w) for w in words]
-        rest = [k for k, x in enumerate(coded) if x is None]
-        for k, x in zip(rest, self._encode([" " + words[k] for k in rest])):
-            coded[k] = x
-        for k in np.flatnonzero(counts > 1)[: max(0, REMEMBERED_WORDS - len(self.known))].tolist():
-            self.known[words[k]] = coded[k]
-        return coded
-
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """Ids of each text with ``end`` appended; a NULL text counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -100,33 +104,32 @@ class WordEncoder:
         out: list = [None] * len(texts)
         at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         for k, ids in zip(at, self._encode(texts.take(pa.array(at)).to_pylist())):
-            out[k] = np.append(np.frombuffer(ids, "<u4"), np.uint32(end))
+            out[k] = np.append(ids.values.to_numpy(), np.uint32(end))
         at = np.flatnonzero(~whole.to_numpy(zero_copy_only=False))
         if len(at):
             pieces = pc.split_pattern(texts.take(pa.array(at)), " ")
             edges = pieces.offsets.to_numpy()
             words = pieces.flatten().dictionary_encode()
-            index = words.indices.to_numpy()
-            first = edges[:-1]
+            index = words.indices.to_numpy().astype(np.int64)
+            first, n_words = edges[:-1], len(words.dictionary)
             # A text's first word has no space before it; it is encoded as it stands.
-            starts = words.dictionary.take(words.indices.take(pa.array(first))).to_pylist()
-            vocabulary = words.dictionary.to_pylist()
-            coded = self._words(vocabulary, np.bincount(index, minlength=len(vocabulary)))
-            coded += [*self._encode(starts), np.array([end], "<u4").tobytes()]
-            index = index.astype(np.int64)
-            index[first] = len(vocabulary) + np.arange(len(first))
+            starts = self._encode(words.dictionary.take(words.indices.take(pa.array(first))).to_pylist())
+            coded = self._words(words.dictionary, np.bincount(index, minlength=n_words))
+            coded = pa.concat_arrays([coded, starts, pa.array([[end]], IDS)])
+            index[first] = n_words + np.arange(len(first))
             index = np.insert(index, edges[1:], len(coded) - 1)
-            sizes = np.array([len(x) // 4 for x in coded])
-            begins = np.cumsum(sizes) - sizes
-            n = sizes[index]
-            stops = np.cumsum(n)
-            ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat(begins[index] - (stops - n), n) + np.arange(n.sum())]
-            cuts = stops[edges[1:] + np.arange(len(at))]
-            for k, part in zip(at, np.split(ids, cuts[:-1])):
+            found = coded.take(pa.array(index))
+            cuts = found.offsets.to_numpy()[edges[1:] + np.arange(1, len(at) + 1)]
+            for k, part in zip(at, np.split(found.values.to_numpy(), cuts[:-1])):
                 out[k] = part
         return out
 
 
+def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive lists of ``ids``."""
+    return pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int64()), pa.array(ids, pa.uint32()))
+
+
 @cache
 def _encoder(vocabulary: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker."""

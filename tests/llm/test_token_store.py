@@ -32,6 +32,33 @@ def test_words_encode_as_whole_texts_do(vocabulary):
     assert [x.tolist() for x in found] == [_ids(vocabulary, t) for t in TEXTS]
 
 
+def test_distinct_words_reach_the_tokenizer_together(vocabulary):
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = tokens.WordEncoder(vocabulary)
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    text = " ".join(f"é{k}-x" for k in range(5000))
+    for _ in range(2):
+        assert [x.tolist() for x in encoder.encode(pa.array([text]), 0)] == [_ids(vocabulary, text)]
+    assert encoder.tokenizer.texts < 100
+
+
+def test_words_that_together_make_an_added_token_are_encoded_apart(vocabulary):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.add_tokens(["b c"])
+    texts = ["a b", "a c", "a b c"]
+    found = tokens.WordEncoder(tokenizer.to_str()).encode(pa.array(texts), 0)
+    assert [x.tolist() for x in found] == [_ids(tokenizer.to_str(), t) for t in texts]
+
+
 @pytest.mark.parametrize("size", [1, 63, 40_000, 200_000])
 def test_segments_round_trip(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 50_000).astype(np.uint32)
